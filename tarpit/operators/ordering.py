@@ -10,25 +10,30 @@ offsets come from a small table of slice sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _col(c) -> Column:
+    return c if isinstance(c, Column) else F.col(c)
+
+
 def number_within_groups(
-    df: DataFrame, group: str, order: list[str], name: str = "seq", partitions: int | None = None
+    df: DataFrame, group: str, order: list, name: str = "seq", partitions: int | None = None
 ) -> DataFrame:
     """Add a 1-based position of each row within its group by ``order``.
 
-    ``order`` must make rows unique within a group for the numbering to be
-    deterministic.
+    ``order`` holds column names or sort expressions and must make rows
+    unique within a group for the numbering to be deterministic.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(group), *[F.col(c) for c in order]).withColumn(
+    sort = [_col(c) for c in order]
+    ranged = df.repartitionByRange(n, F.col(group), *sort).withColumn(
         "__slice", F.spark_partition_id()
     )
     local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy(group, "__slice").orderBy(*order))
+        "__local", F.row_number().over(Window.partitionBy(group, "__slice").orderBy(*sort))
     )
     sizes = ranged.groupBy(group, "__slice").agg(F.count(F.lit(1)).alias("__size"))
     offsets = sizes.withColumn(

@@ -1,8 +1,11 @@
 """Derived inputs shared by the jobs: normalized log, lookups, archive, buffer.
 
-Each function reads a folder of tables and returns a lazy DataFrame. They
-are the batch form of what the ingest jobs store, so queries over "the
-archive" can run straight from the raw tables or from a stored archive.
+In service the archive and the rolling buffer are stored tables written by
+the ingest jobs. Here they are derived from a folder of raw tables, stored
+once under the shared checkpoint folder (Parquet, archive partitioned by
+``event_date``) and read back, so every job plans against a Parquet scan
+with partition pruning instead of re-deriving the archive in each branch
+of its plan. A stored copy is reused while the input files are unchanged.
 """
 
 from __future__ import annotations
@@ -13,7 +16,13 @@ from tarpit import DEFAULT_AS_OF
 from tarpit.operators import archive as A
 from tarpit.operators import enrich as E
 from tarpit.operators.normalize import normalize_events
-from tarpit.sources.tables import read_log, read_table
+from tarpit.session import checkpoint_root, run_folder
+from tarpit.sources.tables import read_log, read_table, table_path
+
+INPUT_TABLES = ("honeypot_events", "geo_responses", "geo_fallback_responses", "reputation_responses")
+BUFFER_SCHEMA_DDL = "pos BIGINT, " + A.ARCHIVE_SCHEMA_DDL
+
+_stored: dict[tuple, str] = {}
 
 
 def log(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,8 +44,8 @@ def reputation_lookup(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_
     return E.build_reputation_lookup(entries, as_of)
 
 
-def archive(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The live-profile archive built from the sensor log table."""
+def derive_archive(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The live-profile archive as a lazy plan over the raw tables."""
     return A.build_archive(
         normalized(spark, folder, keep_raw_ip=True),
         geo_lookup(spark, folder, as_of),
@@ -44,11 +53,62 @@ def archive(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> Dat
     )
 
 
-def buffer(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, size: int = 10_000) -> DataFrame:
-    """The rolling buffer of the last ``size`` normalized events, repeats kept."""
+def derive_buffer(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, size: int = 10_000) -> DataFrame:
+    """The rolling buffer of the last ``size`` normalized events, repeats kept, as a lazy plan."""
     return A.rolling_buffer(
         normalized(spark, folder, keep_raw_ip=True),
         geo_lookup(spark, folder, as_of),
         reputation_lookup(spark, folder, as_of),
         size=size,
+    ).select("pos", *A.ARCHIVE_COLUMNS)
+
+
+def _inputs_signature(spark: SparkSession, folder: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for name in INPUT_TABLES:
+        p = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            sig.append((name, None))
+            continue
+        st = fs.getFileStatus(p)
+        summary = fs.getContentSummary(p)
+        sig.append((name, summary.getLength(), summary.getFileCount(), st.getModificationTime()))
+    return tuple(sig)
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _stored_table(spark, folder, as_of, kind, build, partition_by, schema) -> DataFrame:
+    key = (kind, folder, as_of, checkpoint_root(spark), _inputs_signature(spark, folder))
+    path = _stored.get(key)
+    if path is None or not _path_exists(spark, path):
+        path = run_folder(spark, kind)
+        w = build().write.mode("errorifexists")
+        if partition_by:
+            w = w.partitionBy(partition_by)
+        w.parquet(path)
+        _stored[key] = path
+    return spark.read.schema(schema).parquet(path)
+
+
+def archive(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The stored live-profile archive for the folder's raw tables."""
+    df = _stored_table(
+        spark, folder, as_of, "archive", lambda: derive_archive(spark, folder, as_of), "event_date", A.ARCHIVE_SCHEMA_DDL
+    )
+    return df.select(*A.ARCHIVE_COLUMNS)
+
+
+def buffer(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The stored rolling buffer (last 10,000 normalized events, repeats kept)."""
+    df = _stored_table(
+        spark, folder, as_of, "buffer", lambda: derive_buffer(spark, folder, as_of), None, BUFFER_SCHEMA_DDL
     )
+    return df.select("pos", *A.ARCHIVE_COLUMNS)
