@@ -281,3 +281,25 @@ def repair_missing_geo(
         else:
             cols.append(F.col(c))
     return joined.select(*cols, repaired.alias("repaired"))
+
+
+# DuckDB statement of known_ips over the provider response tables, for tests.
+KNOWN_IPS_SQL = """
+WITH g AS (SELECT DISTINCT src_ip FROM geo_responses),
+     r AS (SELECT DISTINCT src_ip FROM reputation_responses)
+SELECT coalesce(g.src_ip, r.src_ip) AS src_ip,
+       g.src_ip IS NOT NULL AS in_geo,
+       r.src_ip IS NOT NULL AS in_reputation
+FROM g FULL OUTER JOIN r ON g.src_ip = r.src_ip
+"""
+
+# DuckDB statement of reputation_from_responses, for tests.
+REPUTATION_FROM_RESPONSES_SQL = """
+SELECT src_ip, fetched_at,
+       coalesce(data.abuseConfidenceScore, 0) AS score,
+       coalesce(data.totalReports, 0) AS reports,
+       coalesce(flatten(list_transform(coalesce(data.reports, [])[1:3],
+                                       lambda r: coalesce(r.categories, []::INTEGER[])))[1:5], []::INTEGER[]) AS categories
+FROM reputation_responses
+WHERE data IS NOT NULL
+"""

@@ -94,51 +94,58 @@ def normalize_events(
     before anything is stored.
     """
     ip = F.col("src_ip")
-    ts = parse_iso(F.col("timestamp"))
-    kept = raw.filter(keep_source(ip, prefixes)).filter(
-        F.col("eventid").isNotNull() & (F.col("eventid") != "")
+    # Stage 1: mask and parse once, then filter on the computed columns.
+    staged = raw.select(
+        "*", mask_ip(ip).alias("__mip"), parse_iso(F.col("timestamp")).alias("__ts")
+    ).filter(
+        ~F.coalesce(is_internal(ip, prefixes), F.lit(False))
+        & F.col("__mip").isNotNull()
+        & F.col("eventid").isNotNull()
+        & (F.col("eventid") != "")
+        & F.col("__ts").isNotNull()
     )
-    kept = kept.withColumn("__ts", ts).filter(F.col("__ts").isNotNull())
-
-    password_hash = _only_on(ev.LOGINS, mask_password(F.col("password")))
+    # Stage 2: per-type projection.
     fields = {
         "dst_port": _only_on((ev.CONNECT,), F.col("dst_port").cast("string").try_cast("int")),
         "duration": _only_on((ev.CLOSED,), leading_number(F.col("duration"))),
         "version": _only_on((ev.VERSION,), F.col("version")),
         "username": _only_on(ev.LOGINS, F.col("username")),
-        "password_hash": password_hash,
+        "password_hash": _only_on(ev.LOGINS, mask_password(F.col("password"))),
         "password_len": _only_on(ev.LOGINS, password_length(F.col("password"))),
         "input": _only_on(ev.COMMANDS, F.col("input")),
         "filename": _only_on((ev.UPLOAD,), F.col("filename")),
         "shasum": _only_on(ev.TRANSFERS, F.col("shasum")),
         "url": _only_on((ev.DOWNLOAD,), F.col("url")),
     }
-    masked_ip = mask_ip(ip)
     common = {
         "eventid": F.col("eventid"),
         "session": F.col("session"),
-        "src_ip": masked_ip,
+        "src_ip": F.col("__mip"),
         "protocol": F.coalesce(F.col("protocol"), F.lit(ev.DEFAULT_PROTOCOL)),
         "sensor": F.coalesce(F.col("sensor"), F.lit(ev.DEFAULT_SENSOR)),
     }
-    uuid = F.col("uuid")
-    keyed = F.concat_ws("-", uuid, F.col("eventid"), F.col("timestamp"))
-    anon = fallback_id(
-        [F.col("eventid"), F.col("timestamp"), *common.values(), *fields.values()]
+    extra = [F.col(c) for c in carry]
+    if keep_raw_ip:
+        extra.append(ip.alias(RAW_IP))
+    typed = staged.select(
+        F.col("uuid").alias("__uuid"),
+        F.col("timestamp").alias("__text_ts"),
+        F.col("__ts").alias("ts"),
+        *[v.alias(k) for k, v in common.items()],
+        *[v.alias(k) for k, v in fields.items()],
+        *extra,
     )
+    # Stage 3: the id, from the already-masked columns.
+    uuid = F.col("__uuid")
+    keyed = F.concat_ws("-", uuid, F.col("eventid"), F.col("__text_ts"))
+    anon = fallback_id([F.col("eventid"), F.col("__text_ts"), *[F.col(k) for k in common], *[F.col(k) for k in fields]])
     ident = F.when(uuid.isNotNull() & (uuid != ""), keyed).otherwise(anon)
-
-    cols = [
-        ident.alias("id"),
-        F.col("__ts").alias("ts"),
-        utc_date(F.col("__ts")).alias("event_date"),
-    ]
-    cols += [v.alias(k) for k, v in common.items()]
-    cols += [v.alias(k) for k, v in fields.items()]
-    cols += [F.col(c) for c in carry]
+    out_cols = [ident.alias("id"), F.col("ts"), utc_date(F.col("ts")).alias("event_date")]
+    out_cols += [F.col(k) for k in common] + [F.col(k) for k in fields]
+    out_cols += [F.col(c) for c in carry]
     if keep_raw_ip:
-        cols.append(ip.alias(RAW_IP))
-    return kept.select(*cols)
+        out_cols.append(F.col(RAW_IP))
+    return typed.select(*out_cols)
 
 
 def rejected_sources(raw: DataFrame, prefixes=INTERNAL_PREFIXES) -> DataFrame:
@@ -209,3 +216,32 @@ def dedup_events(events: DataFrame, order: tuple[str, ...] = ("source_file", "by
         (F.count(F.lit(1)) - 1).alias("copies"),
     )
     return out.select("id", *[F.col("__first." + c).alias(c) for c in keep], "copies")
+
+
+# DuckDB statement of distinct_sources over the raw log table, for tests.
+DISTINCT_SOURCES_SQL = """
+SELECT src_ip, count(*) AS rows
+FROM honeypot_events
+WHERE src_ip IS NOT NULL AND src_ip <> ''
+  AND NOT (starts_with(src_ip, '192.168.') OR starts_with(src_ip, '127.') OR starts_with(src_ip, '10.')
+           OR starts_with(src_ip, '172.16.') OR starts_with(src_ip, '::1'))
+GROUP BY src_ip
+"""
+
+# DuckDB statement of rejected_sources over the raw log table, for tests.
+REJECTED_SOURCES_SQL = """
+WITH r AS (
+  SELECT sensor, src_ip,
+    CASE
+      WHEN starts_with(src_ip, '192.168.') OR starts_with(src_ip, '127.') OR starts_with(src_ip, '10.')
+           OR starts_with(src_ip, '172.16.') OR starts_with(src_ip, '::1') THEN 'internal'
+      WHEN src_ip IS NULL OR src_ip = ''
+           OR (NOT contains(src_ip, ':') AND len(string_split(src_ip, '.')) <> 4) THEN 'unmaskable'
+    END AS reason
+  FROM honeypot_events
+)
+SELECT sensor, reason, count(*) AS rows,
+       CASE WHEN count(*) > count(src_ip) THEN NULL ELSE min(src_ip) END AS sample_ip
+FROM r WHERE reason IS NOT NULL
+GROUP BY sensor, reason
+"""

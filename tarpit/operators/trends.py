@@ -166,3 +166,22 @@ def approx_top_commands(archive: DataFrame, n: int = 20, epsilon: float = 0.001)
     return merged.orderBy(F.col("est").desc(), F.col("cmd").asc()).limit(n).select(
         "cmd", F.col("est").cast("double").alias("est_count")
     )
+
+
+# DuckDB statement of late_arrivals over the raw log table, for tests.
+LATE_ARRIVALS_SQL = """
+WITH t AS (
+  SELECT sensor, source_file,
+    CASE WHEN regexp_full_match(timestamp,
+              '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?')
+         THEN TRY_CAST(CASE WHEN regexp_matches(timestamp, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN timestamp
+                        ELSE timestamp || 'Z' END AS TIMESTAMPTZ) END AS ts
+  FROM honeypot_events
+)
+SELECT sensor,
+       CAST(date_diff('day', CAST(timezone('UTC', ts) AS DATE),
+                      TRY_CAST(split_part(source_file, '/', 3) AS DATE)) AS INTEGER) AS lag_days,
+       count(*) AS rows
+FROM t WHERE ts IS NOT NULL
+GROUP BY ALL
+"""
