@@ -216,12 +216,10 @@ def export_filtered_csv(spark: SparkSession, folder: str, **filters) -> DataFram
     rows = A.to_export(A.filter_archive(I.archive(spark, folder), **filters))
     path = run_folder(spark, "export-csv")
     sinks.export_csv(rows, path)
-    from tarpit.operators.archive import ARCHIVE_SCHEMA_DDL
-
-    schema = ARCHIVE_SCHEMA_DDL.replace(
+    schema = A.ARCHIVE_SCHEMA_DDL.replace(
         "iocs ARRAY<STRUCT<type: STRING, label: STRING, severity: STRING, reports: INT>>", "iocs STRING"
     )
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return sinks.read_csv_export(spark, path, schema)
 
 
 # ---------------------------------------------------------------------------
@@ -464,3 +462,20 @@ def approx_top_commands(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return TR.approx_duration_quantiles(I.archive(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Behavioural models
+# ---------------------------------------------------------------------------
+
+
+def session_behavior_clusters(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
+    from tarpit.operators import behaviour
+
+    return behaviour.session_behavior_clusters(I.archive(spark, folder), k)
+
+
+def bot_session_model(spark: SparkSession, folder: str) -> DataFrame:
+    from tarpit.operators import behaviour
+
+    return behaviour.bot_session_model(I.archive(spark, folder))
