@@ -245,3 +245,46 @@ SELECT sensor, reason, count(*) AS rows,
 FROM r WHERE reason IS NOT NULL
 GROUP BY sensor, reason
 """
+
+# DuckDB statement of normalize_events over the raw log table, for tests.
+# Rows without a sensor uuid get a NULL id here (their id is a hash).
+NORMALIZE_EVENTS_SQL = r"""
+WITH s AS (
+  SELECT *,
+    CASE WHEN src_ip IS NULL OR src_ip = '' THEN NULL
+         WHEN contains(src_ip, ':') THEN split_part(src_ip, ':', 1) || ':x:x:x:x:x:x:x'
+         WHEN len(string_split(src_ip, '.')) = 4
+           THEN split_part(src_ip, '.', 1) || '.' || split_part(src_ip, '.', 2) || '.x.x'
+    END AS mip,
+    CASE WHEN regexp_full_match(timestamp,
+              '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?')
+         THEN TRY_CAST(CASE WHEN regexp_matches(timestamp, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN timestamp
+                            ELSE timestamp || 'Z' END AS TIMESTAMPTZ) END AS tsz
+  FROM honeypot_events
+)
+SELECT
+  CASE WHEN uuid IS NOT NULL AND uuid <> '' THEN uuid || '-' || eventid || '-' || timestamp END AS id,
+  timezone('UTC', tsz) AS ts,
+  CAST(timezone('UTC', tsz) AS DATE) AS event_date,
+  eventid, session, mip AS src_ip,
+  coalesce(protocol, 'ssh') AS protocol,
+  coalesce(sensor, 'honeypot-pi') AS sensor,
+  CASE WHEN eventid = 'cowrie.session.connect' THEN TRY_CAST(dst_port AS INTEGER) END AS dst_port,
+  CASE WHEN eventid = 'cowrie.session.closed'
+       THEN TRY_CAST(nullif(regexp_extract(ltrim(duration), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?', 0), '') AS DOUBLE)
+  END AS duration,
+  CASE WHEN eventid = 'cowrie.client.version' THEN version END AS version,
+  CASE WHEN eventid IN ('cowrie.login.success', 'cowrie.login.failed') THEN username END AS username,
+  CASE WHEN eventid IN ('cowrie.login.success', 'cowrie.login.failed') AND password IS NOT NULL AND password <> ''
+       THEN substr(password, 1, 2) || '***' || right(password, 1) END AS password_hash,
+  CASE WHEN eventid IN ('cowrie.login.success', 'cowrie.login.failed') THEN CAST(length(password) AS INTEGER) END AS password_len,
+  CASE WHEN eventid IN ('cowrie.command.input', 'cowrie.command.failed') THEN input END AS input,
+  CASE WHEN eventid = 'cowrie.session.file_upload' THEN filename END AS filename,
+  CASE WHEN eventid IN ('cowrie.session.file_upload', 'cowrie.session.file_download') THEN shasum END AS shasum,
+  CASE WHEN eventid = 'cowrie.session.file_download' THEN url END AS url,
+  source_file, byte_offset
+FROM s
+WHERE NOT coalesce(starts_with(src_ip, '192.168.') OR starts_with(src_ip, '127.') OR starts_with(src_ip, '10.')
+                   OR starts_with(src_ip, '172.16.') OR starts_with(src_ip, '::1'), false)
+  AND mip IS NOT NULL AND eventid IS NOT NULL AND eventid <> '' AND tsz IS NOT NULL
+"""

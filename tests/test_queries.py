@@ -66,3 +66,16 @@ def test_odd_tables_run(spark, odd):
     for job in (jobs.normalize_events, jobs.dedup_events, jobs.parse_log_lines, jobs.parse_envelopes,
                 jobs.weekly_notable_sessions, jobs.dashboard_snapshot, jobs.list_posts, jobs.post_blocks):
         job(spark, odd).collect()
+
+
+def test_normalize_matches_duckdb(spark, duck, sf001):
+    from pyspark.sql import functions as F
+
+    from tarpit.operators.normalize import NORMALIZE_EVENTS_SQL
+
+    got = jobs.normalize_events(spark, sf001).withColumn(
+        "id", F.when(~F.col("id").startswith("anon-"), F.col("id"))
+    ).collect()
+    want = duck.execute(NORMALIZE_EVENTS_SQL).fetchall()
+    assert len(got) == len(want)
+    assert _norm([tuple(r) for r in got]) == _norm(want)
