@@ -16,7 +16,7 @@ from tarpit.functions.rules import ATTACK_TYPE, IOC_ARRAY
 from tarpit.functions.times import parse_iso, utc_date
 from tarpit.operators.classify import classify
 from tarpit.operators.enrich import GEO_FIELDS, enrich
-from tarpit.operators.normalize import EVENT_COLUMNS, RAW_IP, first_arrival
+from tarpit.operators.normalize import EVENT_COLUMNS, RAW_IP, first_arrival_by_day
 
 ARCHIVE_COLUMNS = EVENT_COLUMNS + [
     "geo_country",
@@ -76,7 +76,7 @@ def build_archive(
     carries the ``order`` columns. Equal to what the streaming ingest
     stores after consuming the same rows.
     """
-    first = first_arrival(normalized, order)
+    first = first_arrival_by_day(normalized, order)
     out = enrich_and_classify(first, geo, reputation, profile, backfill_cloud)
     return out.select(*ARCHIVE_COLUMNS)
 

@@ -193,21 +193,38 @@ def representative_ips(raw: DataFrame, order: tuple[str, ...] = ("source_file",
     )
 
 
-def first_arrival(events: DataFrame, order: list[str] | tuple[str, ...], key: str = "id") -> DataFrame:
+def first_arrival(
+    events: DataFrame, order: list[str] | tuple[str, ...], key: str | list[str] | tuple[str, ...] = "id"
+) -> DataFrame:
     """One row per key: the row with the smallest arrival-order tuple.
 
     Implemented as an aggregate of ``min(struct(order..., rest...))`` so that
     replays collapse map-side (partial aggregation) before the shuffle on the
     key, instead of sorting every row in a window.
     """
-    rest = [c for c in events.columns if c not in order and c != key]
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in events.columns if c not in order and c not in keys]
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    out = events.groupBy(key).agg(F.min(packed).alias("__first"))
-    return out.select(F.col(key), *[F.col("__first." + c).alias(c) for c in list(order) + rest]).select(
+    out = events.groupBy(*keys).agg(F.min(packed).alias("__first"))
+    return out.select(*[F.col(k) for k in keys], *[F.col("__first." + c).alias(c) for c in list(order) + rest]).select(
         *events.columns
     )
 
 
+def first_arrival_by_day(events: DataFrame, order: list[str] | tuple[str, ...], partitions: int | None = None) -> DataFrame:
+    """first_arrival for generated ids, clustered by (event_date, id).
+
+    A generated id embeds the event's timestamp text, so equal ids always
+    share ``event_date``. Range-partitioning on (event_date, id) satisfies
+    the aggregate's clustering, splits a busy day across tasks, and leaves
+    each task with a narrow run of days, so a date-partitioned write makes
+    few files per task.
+    """
+    n = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = events.repartitionByRange(n, "event_date", "id")
+    return first_arrival(ranged, order, key=["event_date", "id"])
+
+
 def dedup_events(events: DataFrame, order: tuple[str, ...] = ("source_file", "byte_offset")) -> DataFrame:
     """First arrival per id with the number of later copies discarded."""
     keep = [*order, "ts", "eventid", "session"]

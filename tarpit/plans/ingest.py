@@ -18,7 +18,7 @@ from tarpit.functions.rules import IOC_ARRAY
 from tarpit.functions.times import parse_iso, utc_date
 from tarpit.operators import archive as A
 from tarpit.operators import enrich as E
-from tarpit.operators.normalize import EVENT_COLUMNS, first_arrival, normalize_events
+from tarpit.operators.normalize import EVENT_COLUMNS, first_arrival, first_arrival_by_day, normalize_events
 from tarpit.sources import sinks
 from tarpit.sources.parsers import parse_envelopes, parse_log_lines
 
@@ -67,7 +67,7 @@ def run_ingest_requests(requests: DataFrame, lookups: Lookups, out: str) -> dict
         carry=REQUEST_ORDER + ("route",),
         keep_raw_ip=True,
     )
-    first = first_arrival(events, REQUEST_ORDER)
+    first = first_arrival_by_day(events, REQUEST_ORDER)
     archive = A.enrich_and_classify(first, lookups.geo, lookups.reputation)
     sinks.append_archive(archive, paths["archive"])
     buffer = A.rolling_buffer(
@@ -212,7 +212,7 @@ def run_backfill(
     sources = events.groupBy(F.col("raw_ip").alias("src_ip")).agg(F.count(F.lit(1)).alias("rows"))
     E.lookup_worklist(sources, lookups.geo).write.mode("append").parquet(f"{out}/worklist")
     hosting = E.latest_primary_hosting(geo_responses, as_of)
-    first = first_arrival(events, LINE_ORDER)
+    first = first_arrival_by_day(events, LINE_ORDER)
     rows = A.enrich_and_classify(first, lookups.geo, lookups.reputation, "backfill", hosting)
     inserted = sinks.append_archive(rows, f"{out}/archive")
     reached = events.agg(F.max("n")).first()[0]

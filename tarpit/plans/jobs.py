@@ -326,9 +326,7 @@ def drop_reported_sessions(spark: SparkSession, folder: str, as_of: str = DEFAUL
 
 
 def weekly_notable_sessions(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    archive = I.archive(spark, folder, as_of)
-    ranked = SS.notable_sessions(archive, read_table(spark, folder, "posts"), as_of)
-    return SS.session_digest(archive, ranked)
+    return SS.weekly_digest(I.archive(spark, folder, as_of), read_table(spark, folder, "posts"), as_of)
 
 
 # ---------------------------------------------------------------------------

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarpit.operators import archive as A
 from tarpit.operators.enrich import GEO_TTL_DAYS, REPUTATION_TTL_DAYS
-from tarpit.operators.normalize import distinct_sources, first_arrival, normalize_events
+from tarpit.operators.normalize import distinct_sources, first_arrival_by_day, normalize_events
 from tarpit.functions.times import minus_days, ts_literal, utc_date
 from tarpit.sources import sinks
 from tarpit.sources.tables import LOG_SCHEMA_DDL
@@ -109,7 +109,7 @@ class IngestBatch:
         events = normalize_events(batch, carry=ARRIVAL, keep_raw_ip=True).withColumn(
             "batch_id", F.lit(batch_id).cast("long")
         )
-        first = first_arrival(events, STREAM_ORDER)
+        first = first_arrival_by_day(events, STREAM_ORDER)
         rows = A.enrich_and_classify(first, self.geo, self.reputation)
         sinks.append_archive(rows, self.archive_path)
         if self.keep_buffer:
