@@ -44,11 +44,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def read_log_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The sensor log as a file stream; ``path`` is a folder of files or a single file."""
-    p, fs = _fs(spark, path)
+    """The sensor log as a file stream; ``path`` is a folder, a glob, or a single file."""
     reader = spark.readStream.schema(LOG_SCHEMA_DDL)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if any(ch in path for ch in "*?["):
+        return reader.parquet(path)
+    p, fs = _fs(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     parent, name = os.path.split(path.rstrip("/"))
