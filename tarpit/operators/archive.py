@@ -253,35 +253,68 @@ def nest_events(events: DataFrame) -> DataFrame:
     )
 
 
-def flatten_events(events: DataFrame) -> DataFrame:
-    """Nested or flat normalized rows -> flat archive columns.
+_GEO_STRUCT = "struct<country:string,city:string,asn:string,isp:string,rdns:string,cloud:string>"
+_ATTACK_STRUCT = "struct<id:string,name:string,tactic:string>"
 
-    A non-NULL flat field wins over its nested twin; iocs given as JSON
-    text are parsed, and an empty or unparseable list becomes NULL.
+
+def flatten_events(elements: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Already-normalized events (all members as text) -> archive columns.
+
+    Elements are flat (geo_country, attack_id, ...) or nested (geo{...},
+    attack{...} as JSON text); a non-NULL flat field wins over its nested
+    twin. iocs given as an array or as JSON text are parsed; an empty or
+    unparseable list becomes NULL. ts is parsed as ISO-8601; values are
+    otherwise stored as given.
     """
-    cols = set(events.columns)
-
-    def pick(flat: str, nested: str | None) -> Column:
-        parts = []
-        if flat in cols:
-            parts.append(F.col(flat))
-        if nested is not None:
-            outer, inner = nested.split(".")
-            if outer in cols:
-                parts.append(F.col(outer)[inner])
-        if not parts:
-            return F.lit(None)
-        return F.coalesce(*parts) if len(parts) > 1 else parts[0]
-
-    out = {}
-    for g in GEO_FIELDS:
-        out["geo_" + g] = pick("geo_" + g, "geo." + g).cast("string")
-    for a in ("id", "name", "tactic"):
-        out["attack_" + a] = pick("attack_" + a, "attack." + a).cast("string")
-    iocs = F.col("iocs")
-    parsed = F.from_json(iocs.cast("string"), IOC_ARRAY) if "iocs" in cols else F.lit(None).cast(IOC_ARRAY)
-    out["iocs"] = F.when(F.size(parsed) > 0, parsed).otherwise(F.lit(None).cast(IOC_ARRAY))
-    return events.select("*", *[v.alias(k + "__flat") for k, v in out.items()])
+    geo = F.from_json(F.col("geo"), _GEO_STRUCT)
+    attack = F.from_json(F.col("attack"), _ATTACK_STRUCT)
+    iocs = F.from_json(F.col("iocs"), IOC_ARRAY)
+    ts = parse_iso(F.col("ts"))
+
+    def flat_or_nested(flat: str, nested: Column) -> Column:
+        return F.coalesce(F.col(flat), nested)
+
+    return elements.select(
+        *carry,
+        F.col("id"),
+        ts.alias("ts"),
+        utc_date(ts).alias("event_date"),
+        "eventid",
+        "session",
+        "src_ip",
+        "protocol",
+        "sensor",
+        F.col("dst_port").try_cast("int").alias("dst_port"),
+        F.col("duration").try_cast("double").alias("duration"),
+        "version",
+        "username",
+        "password_hash",
+        F.col("password_len").try_cast("int").alias("password_len"),
+        "input",
+        "filename",
+        "shasum",
+        "url",
+        *[flat_or_nested("geo_" + g, geo[g]).alias("geo_" + g) for g in GEO_FIELDS],
+        flat_or_nested("attack_id", attack["id"]).alias("attack_id"),
+        flat_or_nested("attack_name", attack["name"]).alias("attack_name"),
+        flat_or_nested("attack_tactic", attack["tactic"]).alias("attack_tactic"),
+        F.when(F.size(iocs) > 0, iocs).otherwise(F.lit(None).cast(IOC_ARRAY)).alias("iocs"),
+        F.col("abuse_score").try_cast("int").alias("abuse_score"),
+    )
+
+
+def require_keys(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those with a non-empty id and eventid and a parsed ts, and the rest."""
+    valid = (
+        F.col("id").isNotNull() & (F.col("id") != "") & F.col("eventid").isNotNull() & (F.col("eventid") != "")
+        & F.col("ts").isNotNull()
+    )
+    reason = (
+        F.when(F.col("id").isNull() | (F.col("id") == ""), F.lit("missing id"))
+        .when(F.col("eventid").isNull() | (F.col("eventid") == ""), F.lit("missing eventid"))
+        .otherwise(F.lit("missing or invalid ts"))
+    )
+    return events.filter(valid), events.filter(~valid).withColumn("reason", reason)
 
 
 def to_export(events: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarpit.functions.rules import detect_cloud
-from tarpit.functions.times import MICROS_PER_DAY, ts_literal
+from tarpit.functions.times import MICROS_PER_DAY, minus_days, ts_literal
 from tarpit.operators.normalize import RAW_IP
 
 GEO_TTL_DAYS = 30
@@ -176,6 +176,18 @@ def build_reputation_lookup(entries: DataFrame, as_of: str, ttl_days: int = REPU
     return held.filter("held_age_ok").select("src_ip", "score", "reports", "categories", "fetched_at")
 
 
+def refresh_lookup(lookup: DataFrame, fetched: DataFrame, as_of: str, ttl_days: int) -> DataFrame:
+    """Stored entries still younger than ``ttl_days`` win; other addresses take the fetched entry.
+
+    Reads never extend an entry's life, and failed lookups (rows without
+    fetched_at) are never stored.
+    """
+    cutoff = minus_days(ts_literal(as_of), ttl_days)
+    live = lookup.filter(F.col("fetched_at") > cutoff)
+    new = fetched.filter(F.col("fetched_at").isNotNull()).join(live.select("src_ip"), "src_ip", "left_anti")
+    return live.unionByName(new.select(*live.columns))
+
+
 def latest_primary_hosting(responses: DataFrame, as_of: str) -> DataFrame:
     """Backfill cloud label per address: 'hosting' if its latest success at or before as_of says so."""
     at = ts_literal(as_of)

@@ -10,12 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarpit import DEFAULT_AS_OF
-from tarpit.functions.rules import IOC_ARRAY
-from tarpit.functions.times import parse_iso, utc_date
 from tarpit.operators import archive as A
 from tarpit.operators import enrich as E
 from tarpit.operators.normalize import EVENT_COLUMNS, first_arrival, first_arrival_by_day, normalize_events
@@ -90,66 +88,13 @@ def run_ingest_requests(requests: DataFrame, lookups: Lookups, out: str) -> dict
 # Already-normalized imports
 # ---------------------------------------------------------------------------
 
-_GEO_STRUCT = "struct<country:string,city:string,asn:string,isp:string,rdns:string,cloud:string>"
-_ATTACK_STRUCT = "struct<id:string,name:string,tactic:string>"
-
-
-def _nested(text: Column, ddl: str) -> Column:
-    return F.from_json(text, ddl)
-
-
 def import_normalized(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Backfill-route elements as archive rows (first arrival per id) and rejected elements."""
     rows = parse_envelopes(requests).rows.filter(F.col("route") == BACKFILL_ROUTE)
-    geo = _nested(F.col("geo"), _GEO_STRUCT)
-    attack = _nested(F.col("attack"), _ATTACK_STRUCT)
-    iocs = F.from_json(F.col("iocs"), IOC_ARRAY)
-    ts = parse_iso(F.col("ts"))
-
-    def flat_or_nested(flat: str, nested: Column) -> Column:
-        return F.coalesce(F.col(flat), nested)
-
-    staged = rows.select(
-        *REQUEST_ORDER,
-        F.col("id"),
-        ts.alias("ts"),
-        utc_date(ts).alias("event_date"),
-        "eventid",
-        "session",
-        "src_ip",
-        "protocol",
-        "sensor",
-        F.col("dst_port").try_cast("int").alias("dst_port"),
-        F.col("duration").try_cast("double").alias("duration"),
-        "version",
-        "username",
-        "password_hash",
-        F.col("password_len").try_cast("int").alias("password_len"),
-        "input",
-        "filename",
-        "shasum",
-        "url",
-        *[flat_or_nested("geo_" + g, geo[g]).alias("geo_" + g) for g in E.GEO_FIELDS],
-        flat_or_nested("attack_id", attack["id"]).alias("attack_id"),
-        flat_or_nested("attack_name", attack["name"]).alias("attack_name"),
-        flat_or_nested("attack_tactic", attack["tactic"]).alias("attack_tactic"),
-        F.when(F.size(iocs) > 0, iocs).otherwise(F.lit(None).cast(IOC_ARRAY)).alias("iocs"),
-        F.col("abuse_score").try_cast("int").alias("abuse_score"),
-    )
-    valid = (
-        F.col("id").isNotNull() & (F.col("id") != "") & F.col("eventid").isNotNull() & (F.col("eventid") != "")
-        & F.col("ts").isNotNull()
-    )
-    rejected = staged.filter(~valid).select(
-        "request_id",
-        "pos",
-        F.when(F.col("id").isNull() | (F.col("id") == ""), F.lit("missing id"))
-        .when(F.col("eventid").isNull() | (F.col("eventid") == ""), F.lit("missing eventid"))
-        .otherwise(F.lit("missing or invalid ts"))
-        .alias("reason"),
-    )
-    kept = first_arrival(staged.filter(valid), REQUEST_ORDER)
-    return kept.select(*A.ARCHIVE_COLUMNS), rejected
+    staged = A.flatten_events(rows, carry=REQUEST_ORDER)
+    valid, invalid = A.require_keys(staged)
+    kept = first_arrival(valid, REQUEST_ORDER)
+    return kept.select(*A.ARCHIVE_COLUMNS), invalid.select("request_id", "pos", "reason")
 
 
 def run_import_normalized(requests: DataFrame, out: str) -> dict[str, str]:

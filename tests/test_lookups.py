@@ -45,3 +45,22 @@ def test_worklist_batches(spark):
     for r in got:
         counts[r.batch] = counts.get(r.batch, 0) + 1
     assert sorted(counts) == [0, 1, 2] and max(counts.values()) <= 100 and len(got) == 250
+
+
+def test_refresh_keeps_unexpired(spark):
+    ddl = "src_ip string, fetched_at timestamp, country string"
+    stored = spark.createDataFrame([("a", datetime(2026, 4, 20), "old"), ("b", datetime(2026, 3, 1), "stale")], ddl)
+    fetched = spark.createDataFrame([("a", datetime(2026, 4, 26), "new"), ("b", datetime(2026, 4, 26), "fresh"),
+                                     ("c", None, "failed")], ddl)
+    got = {r.src_ip: r.country for r in E.refresh_lookup(stored, fetched, AS_OF, 30).collect()}
+    assert got == {"a": "old", "b": "fresh"}
+
+
+def test_snapshot_file_round_trip(spark, tmp_path):
+    from tarpit.sources.lookups import read_lookup
+
+    # Made-up lookup snapshot for the test.
+    (tmp_path / "geo.json").write_text('{"1.2.3.4": {"country": "NL", "city": "Ede"}, "5.6.7.8": null}')
+    (tmp_path / "bad.json").write_text("{not json")
+    rows = {r.src_ip: (r.failed, r.country) for r in read_lookup(spark, str(tmp_path)).collect()}
+    assert rows == {"1.2.3.4": (False, "NL"), "5.6.7.8": (True, None)}
