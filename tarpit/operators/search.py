@@ -60,15 +60,33 @@ def phrase_count(toks: Column, phrase: Column) -> Column:
 
 
 def phrase_hits(events: DataFrame, text: str, cap: int | None = PHRASE_CAP) -> DataFrame:
-    """Ranked ids of rows containing the phrase; the ``cap`` best, ties by id."""
-    phrase = tokens(F.lit(text.strip()))
-    toks = {c: tokens(F.col(c)) for c in SEARCH_COLUMNS}
-    length = sum((F.size(t) for t in toks.values()), F.lit(0))
-    f = sum((phrase_count(t, phrase) for t in toks.values()), F.lit(0))
-    scored = events.select("id", f.alias("f"), length.alias("len"))
-    avg_len = scored.agg(F.avg("len").alias("avg_len"))
+    """Ranked ids of rows containing the phrase; the ``cap`` best, ties by id.
+
+    Token counts for the length normalization use ``regexp_count`` on every
+    row; exact phrase matching (token arrays) runs only on rows whose folded
+    text contains every phrase token as a substring.
+    """
+    spark = events.sparkSession
+    # Tokens of the query text itself, computed with the same expression.
+    words = spark.range(1).select(tokens(F.lit(text.strip())).alias("t")).first()["t"]
+    if not words:
+        return spark.createDataFrame([], "id string, rank double")
+    phrase = F.array(*[F.lit(w) for w in words])
+    folded = {c: fold(F.coalesce(F.col(c), F.lit(""))) for c in SEARCH_COLUMNS}
+    length = sum((F.regexp_count(v, F.lit(TOKEN)) for v in folded.values()), F.lit(0))
+    candidate = None
+    for w in words:
+        has = None
+        for v in folded.values():
+            t = v.contains(w)
+            has = t if has is None else (has | t)
+        candidate = has if candidate is None else (candidate & has)
+    lens = events.select("id", *SEARCH_COLUMNS, length.alias("len"), candidate.alias("__cand"))
+    avg_len = lens.agg(F.avg("len").alias("avg_len"))
+    f = sum((phrase_count(tokens(F.col(c)), phrase) for c in SEARCH_COLUMNS), F.lit(0))
+    scored = lens.filter("__cand").select("id", "len", f.alias("f")).filter(F.col("f") > 0)
     rank = F.col("f") / (F.col("f") + BM25_K1 * ((1 - BM25_B) + BM25_B * F.col("len") / F.col("avg_len")))
-    hits = scored.filter(F.col("f") > 0).crossJoin(avg_len).select("id", rank.alias("rank"))
+    hits = scored.crossJoin(avg_len).select("id", rank.alias("rank"))
     if cap:
         hits = hits.orderBy(F.col("rank").desc(), F.col("id").asc()).limit(cap)
     return hits

@@ -5,7 +5,9 @@ the ingest jobs. Here they are derived from a folder of raw tables, stored
 once under the shared checkpoint folder (Parquet, archive partitioned by
 ``event_date``) and read back, so every job plans against a Parquet scan
 with partition pruning instead of re-deriving the archive in each branch
-of its plan. A stored copy is reused while the input files are unchanged.
+of its plan. The lookups in force at a time are stored the same way, as
+the ingest service keeps them. A stored copy is reused while the input
+files are unchanged.
 """
 
 from __future__ import annotations
@@ -33,17 +35,41 @@ def normalized(spark: SparkSession, folder: str, keep_raw_ip: bool = False) -> D
     return normalize_events(log(spark, folder), keep_raw_ip=keep_raw_ip)
 
 
-def geo_lookup(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+GEO_LOOKUP_DDL = (
+    "src_ip STRING, country STRING, city STRING, asn STRING, isp STRING, rdns STRING, cloud STRING, "
+    "fetched_at TIMESTAMP, source STRING"
+)
+REPUTATION_LOOKUP_DDL = "src_ip STRING, score INT, reports INT, categories ARRAY<INT>, fetched_at TIMESTAMP"
+
+
+def derive_geo_lookup(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     primary = E.geo_from_primary(read_table(spark, folder, "geo_responses"))
     fallback = E.geo_from_fallback(read_table(spark, folder, "geo_fallback_responses"))
     return E.build_geo_lookup(primary, fallback, as_of)
 
 
-def reputation_lookup(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def derive_reputation_lookup(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     entries = E.reputation_from_responses(read_table(spark, folder, "reputation_responses"))
     return E.build_reputation_lookup(entries, as_of)
 
 
+def geo_lookup(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The stored geolocation lookup in force at ``as_of``."""
+    df = _stored_table(
+        spark, folder, as_of, "geo-lookup", lambda: derive_geo_lookup(spark, folder, as_of), None, GEO_LOOKUP_DDL
+    )
+    return df.select("src_ip", *E.GEO_FIELDS, "fetched_at", "source")
+
+
+def reputation_lookup(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The stored reputation lookup in force at ``as_of``."""
+    df = _stored_table(
+        spark, folder, as_of, "reputation-lookup", lambda: derive_reputation_lookup(spark, folder, as_of), None,
+        REPUTATION_LOOKUP_DDL,
+    )
+    return df.select("src_ip", "score", "reports", "categories", "fetched_at")
+
+
 def derive_archive(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The live-profile archive as a lazy plan over the raw tables."""
     return A.build_archive(

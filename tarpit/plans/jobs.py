@@ -91,23 +91,28 @@ def representative_ips(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def _first_events(spark: SparkSession, folder: str) -> DataFrame:
+    """First arrival per id of the normalized log: the archive's normalized columns."""
+    return I.archive(spark, folder).select(*N.EVENT_COLUMNS)
+
+
 def classify_attacks_live(spark: SparkSession, folder: str) -> DataFrame:
-    ev = N.first_arrival(I.normalized(spark, folder), A.ARRIVAL)
+    ev = _first_events(spark, folder)
     return K.classify_attack(ev, K.PROFILES["live"][0]).select("id", "attack_id", "attack_name", "attack_tactic")
 
 
 def classify_attacks_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    ev = N.first_arrival(I.normalized(spark, folder), A.ARRIVAL)
+    ev = _first_events(spark, folder)
     return K.classify_attack(ev, K.PROFILES["backfill"][0]).select("id", "attack_id", "attack_name", "attack_tactic")
 
 
 def match_iocs_live(spark: SparkSession, folder: str) -> DataFrame:
-    ev = N.first_arrival(I.normalized(spark, folder), A.ARRIVAL)
+    ev = _first_events(spark, folder)
     return K.match_iocs(ev, K.PROFILES["live"][1]).select("id", "iocs")
 
 
 def match_iocs_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    ev = N.first_arrival(I.normalized(spark, folder), A.ARRIVAL)
+    ev = _first_events(spark, folder)
     return K.match_iocs(ev, K.PROFILES["backfill"][1]).select("id", "iocs")
 
 
@@ -156,9 +161,8 @@ def build_reputation_lookup(spark: SparkSession, folder: str, as_of: str = DEFAU
 
 
 def enrich_events(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    ev = _first_normalized(spark, folder)
-    out = E.enrich(ev, I.geo_lookup(spark, folder, as_of), I.reputation_lookup(spark, folder, as_of))
-    return out.select("id", *["geo_" + g for g in E.GEO_FIELDS], "abuse_score")
+    """The archive's enrichment columns: one row per id, lookups joined on the raw address."""
+    return I.archive(spark, folder, as_of).select("id", *["geo_" + g for g in E.GEO_FIELDS], "abuse_score")
 
 
 def known_ips(spark: SparkSession, folder: str) -> DataFrame:

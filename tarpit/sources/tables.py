@@ -27,6 +27,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame over all cores when its scan yields fewer splits than cores.
+
+    A large table already has many splits and is returned unchanged; a
+    small file read as one or two splits would otherwise run the
+    CPU-heavy parsing and classification on one or two cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
     """The sensor log table with its explicit schema."""
-    return spark.read.schema(LOG_SCHEMA_DDL).parquet(table_path(folder, "honeypot_events"))
+    return spread(spark.read.schema(LOG_SCHEMA_DDL).parquet(table_path(folder, "honeypot_events")))
