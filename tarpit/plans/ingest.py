@@ -60,8 +60,11 @@ def run_ingest_requests(requests: DataFrame, lookups: Lookups, out: str) -> dict
     parsed = parse_envelopes(requests)
     paths = {k: f"{out}/{k}" for k in ("rejects", "archive", "buffer", "report")}
     parsed.rejects.write.mode("errorifexists").parquet(paths["rejects"])
+    # Parsed elements feed the archive, the buffer and the report; they are
+    # kept for the duration of this run only.
+    elements = parsed.rows.persist()
     events = normalize_events(
-        parsed.rows.filter(F.col("route").isin(LIVE_ROUTE, ARCHIVE_ONLY_ROUTE)),
+        elements.filter(F.col("route").isin(LIVE_ROUTE, ARCHIVE_ONLY_ROUTE)),
         carry=REQUEST_ORDER + ("route",),
         keep_raw_ip=True,
     )
@@ -72,8 +75,11 @@ def run_ingest_requests(requests: DataFrame, lookups: Lookups, out: str) -> dict
         events.filter(F.col("route") == LIVE_ROUTE), lookups.geo, lookups.reputation, order=REQUEST_ORDER
     )
     buffer.select("pos", *A.ARCHIVE_COLUMNS).write.mode("errorifexists").parquet(paths["buffer"])
-    read = parsed.rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("events_read"))
-    inserted = first.groupBy("request_id").agg(F.count(F.lit(1)).alias("rows_inserted"))
+    read = elements.groupBy("request_id").agg(F.count(F.lit(1)).alias("events_read"))
+    stored = sinks.read_archive(elements.sparkSession, paths["archive"]).select("id")
+    inserted = first.join(stored, "id", "left_semi").groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("rows_inserted")
+    )
     report = requests.select("request_id", "route").join(read, "request_id", "left").join(inserted, "request_id", "left")
     report.select(
         "request_id",
@@ -81,6 +87,7 @@ def run_ingest_requests(requests: DataFrame, lookups: Lookups, out: str) -> dict
         F.coalesce("events_read", F.lit(0)).alias("events_read"),
         F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted"),
     ).write.mode("errorifexists").parquet(paths["report"])
+    elements.unpersist()
     return paths
 
 

@@ -30,7 +30,7 @@ from tarpit.operators.enrich import GEO_TTL_DAYS, REPUTATION_TTL_DAYS
 from tarpit.operators.normalize import distinct_sources, first_arrival_by_day, normalize_events
 from tarpit.functions.times import minus_days, ts_literal, utc_date
 from tarpit.sources import sinks
-from tarpit.sources.tables import LOG_SCHEMA_DDL
+from tarpit.sources.tables import LOG_SCHEMA_DDL, spread
 
 ARRIVAL = ("source_file", "byte_offset")
 STREAM_ORDER = ("batch_id", "source_file", "byte_offset")
@@ -108,18 +108,25 @@ class IngestBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        events = normalize_events(batch, carry=ARRIVAL, keep_raw_ip=True).withColumn(
-            "batch_id", F.lit(batch_id).cast("long")
+        # The normalized batch feeds the archive insert, the buffer and the
+        # derived tables; it is kept for the duration of this call only.
+        events = (
+            normalize_events(spread(batch), carry=ARRIVAL, keep_raw_ip=True)
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .persist()
         )
-        first = first_arrival_by_day(events, STREAM_ORDER)
-        rows = A.enrich_and_classify(first, self.geo, self.reputation)
-        sinks.append_archive(rows, self.archive_path)
-        if self.keep_buffer:
-            self._buffer(spark, events, batch_id)
-        if self.daily_counts:
-            self._daily_counts(spark, rows.select("event_date").distinct())
-        if self.prefixes:
-            self._prefixes(spark, rows.select("src_ip").distinct(), batch_id)
+        try:
+            first = first_arrival_by_day(events, STREAM_ORDER)
+            rows = A.enrich_and_classify(first, self.geo, self.reputation)
+            sinks.append_archive(rows, self.archive_path)
+            if self.keep_buffer:
+                self._buffer(spark, events, batch_id)
+            if self.daily_counts:
+                self._daily_counts(spark, events.select("event_date").distinct())
+            if self.prefixes:
+                self._prefixes(spark, events.select("src_ip").distinct(), batch_id)
+        finally:
+            events.unpersist()
 
     def _buffer(self, spark: SparkSession, events: DataFrame, batch_id: int) -> None:
         folder = f"{self.out}/buffer"
