@@ -16,12 +16,13 @@ a skewed address (a scanner holding a large share of rows) across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarpit.functions.rules import detect_cloud
 from tarpit.functions.times import MICROS_PER_DAY, minus_days, ts_literal
 from tarpit.operators.normalize import RAW_IP
+from tarpit.operators.ordering import number_within_groups
 
 GEO_TTL_DAYS = 30
 REPUTATION_TTL_DAYS = 7
@@ -231,37 +232,11 @@ def known_ips(geo_responses: DataFrame, reputation_responses: DataFrame) -> Data
     )
 
 
-def number_rows(df: DataFrame, order_col: str, buckets: int = 64) -> DataFrame:
-    """Add a dense 0-based ``__n`` over the whole frame without a single-task sort.
-
-    Rows are hashed into buckets; each bucket is numbered by its own window,
-    and bucket offsets come from the cumulative bucket sizes (a table of
-    ``buckets`` rows). Equivalent to zipWithIndex on a DataFrame.
-    """
-    b = F.pmod(F.xxhash64(F.col(order_col)), F.lit(buckets)).cast("int")
-    tagged = df.withColumn("__b", b).withColumn(
-        "__rn", F.row_number().over(Window.partitionBy("__b").orderBy(order_col)) - 1
-    )
-    sizes = tagged.groupBy("__b").agg(F.count(F.lit(1)).alias("__size"))
-    offsets = sizes.withColumn(
-        "__off",
-        F.coalesce(
-            F.sum("__size").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("__b", "__off")
-    return (
-        tagged.join(F.broadcast(offsets), "__b")
-        .withColumn("__n", F.col("__off") + F.col("__rn"))
-        .drop("__b", "__rn", "__off")
-    )
-
-
 def lookup_worklist(sources: DataFrame, geo_lookup: DataFrame, batch_size: int = LOOKUP_BATCH) -> DataFrame:
     """Addresses with no geo entry, split into request batches of at most batch_size."""
     missing = sources.select("src_ip").join(geo_lookup.select("src_ip"), "src_ip", "left_anti")
-    return number_rows(missing, "src_ip").select(
-        "src_ip", F.floor(F.col("__n") / batch_size).cast("int").alias("batch")
-    )
+    numbered = number_within_groups(missing.withColumn("__all", F.lit(0)), "__all", ["src_ip"], "__n")
+    return numbered.select("src_ip", F.floor((F.col("__n") - 1) / batch_size).cast("int").alias("batch"))
 
 
 def repair_missing_geo(

@@ -49,3 +49,27 @@ def number_within_groups(
     return out.withColumn(name, (F.col("__offset") + F.col("__local")).cast("int")).drop(
         "__slice", "__local", "__offset"
     )
+
+
+def running_total(df: DataFrame, order: str, value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add the cumulative sum of ``value`` in ``order`` (rows unique on ``order``).
+
+    Like number_within_groups for the whole frame: range slices are summed
+    locally and offset by the totals of the slices before them, so no
+    single task sees every row.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, F.col(order)).withColumn("__slice", F.spark_partition_id())
+    local = ranged.withColumn(
+        "__local",
+        F.sum(value).over(Window.partitionBy("__slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    sizes = ranged.groupBy("__slice").agg(F.sum(value).alias("__size"))
+    # One row per slice: a window over that small table gives the offsets.
+    offsets = sizes.withColumn(
+        "__offset",
+        F.coalesce(F.sum("__size").over(Window.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).drop("__size")
+    out = local.join(F.broadcast(offsets), "__slice")
+    return out.withColumn(name, F.col("__offset") + F.col("__local")).drop("__slice", "__local", "__offset")

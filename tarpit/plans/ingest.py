@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarpit import DEFAULT_AS_OF
 from tarpit.operators import archive as A
 from tarpit.operators import enrich as E
 from tarpit.operators.normalize import EVENT_COLUMNS, first_arrival, first_arrival_by_day, normalize_events
+from tarpit.operators.ordering import running_total
 from tarpit.sources import sinks
 from tarpit.sources.parsers import parse_envelopes, parse_log_lines
 
@@ -197,16 +198,15 @@ def ingest_run_report(raw: DataFrame, buffer_size: int = 10_000) -> DataFrame:
         F.coalesce("submitted", F.lit(0)).alias("submitted"),
         F.coalesce("inserted", F.lit(0)).alias("inserted"),
     )
-    # One row per file: the running total is a window over that small table.
-    running = F.sum("kept").over(Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, 0))
-    return per_file.select(
+    with_total = running_total(per_file, "source_file", "kept", "__running")
+    return with_total.select(
         "source_file",
         "lines",
         "kept",
         "submitted",
         "inserted",
         (F.col("submitted") - F.col("inserted")).alias("skipped"),
-        F.least(F.lit(buffer_size).cast("long"), running).alias("buffer_size"),
+        F.least(F.lit(buffer_size).cast("long"), F.col("__running")).alias("buffer_size"),
     )
 
 

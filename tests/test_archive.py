@@ -95,3 +95,22 @@ def test_window_edges(spark):
     assert ST.trailing_window(archive, "2026-04-27T00:00:00Z", 7).count() == 1
     assert ST.trailing_window(archive, "2026-04-27T00:00:00Z", 7, strict=True).count() == 0
     assert ST.trailing_window(archive, "2026-04-27T00:00:00Z", 0).filter(F.lit(True)).count() == 2
+
+
+def test_csv_export_round_trip(spark):
+    import uuid as _uuid
+
+    from tarpit.plans.jobs import A as _A
+    from tarpit.sources.sinks import export_csv, read_csv_export
+
+    # Made-up command text with quotes, commas, a newline and edge spaces.
+    rows = [{"eventid": ev.COMMAND, "uuid": "a", "input": '  echo "a,b"\nnext  '},
+            {"eventid": ev.LOGIN_OK, "uuid": "b", "username": "", "password": "pw"}]
+    _, archive, _, _ = _archive(spark, rows)
+    path = f"{checkpoint_root(spark)}/csv-{_uuid.uuid4().hex}"
+    export_csv(_A.to_export(archive), path)
+    schema = _A.ARCHIVE_SCHEMA_DDL.replace(
+        "iocs ARRAY<STRUCT<type: STRING, label: STRING, severity: STRING, reports: INT>>", "iocs STRING")
+    back = read_csv_export(spark, path, schema)
+    want = _A.to_export(archive)
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0

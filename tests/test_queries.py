@@ -79,3 +79,36 @@ def test_normalize_matches_duckdb(spark, duck, sf001):
     want = duck.execute(NORMALIZE_EVENTS_SQL).fetchall()
     assert len(got) == len(want)
     assert _norm([tuple(r) for r in got]) == _norm(want)
+
+
+def test_backfill_resume_equals_one_run(spark, sf001):
+    import uuid
+
+    from tarpit.plans import ingest as IG
+    from tarpit.plans import inputs
+    from tarpit.session import checkpoint_root
+    from tarpit.sources import sinks
+    from tarpit.sources.tables import read_table
+
+    lines = read_table(spark, sf001, "log_lines")
+    geo_responses = read_table(spark, sf001, "geo_responses")
+    lookups = IG.Lookups(inputs.geo_lookup(spark, sf001), inputs.reputation_lookup(spark, sf001))
+    root = f"{checkpoint_root(spark)}/backfill-test-{uuid.uuid4().hex}"
+    first = IG.run_backfill(lines, lookups, geo_responses, f"{root}/split", offset=0, max_lines=500)
+    assert first["offset"] <= 500
+    second = IG.run_backfill(lines, lookups, geo_responses, f"{root}/split", offset=None)
+    again = IG.run_backfill(lines, lookups, geo_responses, f"{root}/split", offset=0)
+    whole = IG.run_backfill(lines, lookups, geo_responses, f"{root}/whole", offset=0)
+    split_rows = sinks.read_archive(spark, f"{root}/split/archive")
+    whole_rows = sinks.read_archive(spark, f"{root}/whole/archive")
+    assert again["inserted"] == 0 and second["inserted"] > 0
+    assert split_rows.exceptAll(whole_rows).count() == 0 and whole_rows.exceptAll(split_rows).count() == 0
+
+
+def test_run_report_totals(spark, sf001):
+    from pyspark.sql import functions as F
+
+    rep = jobs.ingest_run_report(spark, sf001)
+    totals = rep.agg(F.sum("inserted"), F.max("buffer_size")).first()
+    assert totals[0] == jobs.dedup_events(spark, sf001).count()
+    assert totals[1] == 10_000
