@@ -21,7 +21,8 @@ def spark():
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    s.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    if not s.conf.get("spark.checkpoint.dir", None):
+        s.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield s
 
 
