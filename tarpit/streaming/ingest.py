@@ -6,11 +6,15 @@ operators: normalize, pick the first arrival per id, enrich with static
 lookup tables (stream-static joins), classify, then insert only new ids
 into the Parquet archive. State lives in tables, never in memory:
 
-- the archive itself (insert-if-absent, so a replayed batch adds nothing);
+- the archive itself (insert-if-absent, so a replayed batch adds nothing),
+  with the rows each batch inserts staged under its batch id first;
 - one rolling-buffer snapshot per batch id (a replay rewrites its own
   snapshot, built from the previous batch's snapshot);
-- per-address lookup state, daily counts and prefix activity, each
-  recomputed for the keys a batch touched and written as a new version.
+- per-day counts and per-prefix activity, merged from the inserted rows
+  into a new version per batch; exact distinct sessions use key tables
+  partitioned by (day or prefix bucket, batch id), so a batch reads only
+  what it touches and a replay rewrites only its own partitions;
+- per-address lookup state, refreshed for the addresses a batch brings.
 
 No watermark is used: late rows are always accepted and counted toward
 their own day, which exact distinct aggregation in Spark's streaming
@@ -35,6 +39,7 @@ from tarpit.sources.tables import LOG_SCHEMA_DDL, spread
 ARRIVAL = ("source_file", "byte_offset")
 STREAM_ORDER = ("batch_id", "source_file", "byte_offset")
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
+PREFIX_BUCKETS = 64
 
 
 def _fs(spark: SparkSession, path: str):
@@ -57,6 +62,11 @@ def read_log_stream(spark: SparkSession, path: str, files_per_trigger: int | Non
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
 def _snapshots(spark: SparkSession, folder: str) -> list[int]:
     p, fs = _fs(spark, folder)
     if not fs.exists(p):
@@ -108,8 +118,8 @@ class IngestBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The normalized batch feeds the archive insert, the buffer and the
-        # derived tables; it is kept for the duration of this call only.
+        # The normalized batch feeds the archive insert and the buffer; it is
+        # kept for the duration of this call only.
         events = (
             normalize_events(spread(batch), carry=ARRIVAL, keep_raw_ip=True)
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -118,13 +128,21 @@ class IngestBatch:
         try:
             first = first_arrival_by_day(events, STREAM_ORDER)
             rows = A.enrich_and_classify(first, self.geo, self.reputation)
-            sinks.append_archive(rows, self.archive_path)
+            # The rows this batch inserts are staged under its batch id before
+            # the archive append. A replay after a failure reuses a complete
+            # stage, so the derived tables see the same rows; the append
+            # itself skips ids already stored.
+            stage = f"{self.out}/inserted/batch_id={batch_id}"
+            if not _exists(spark, f"{stage}/_SUCCESS"):
+                sinks.new_rows(rows, self.archive_path).write.mode("overwrite").parquet(stage)
+            fresh = spark.read.schema(A.ARCHIVE_SCHEMA_DDL).parquet(stage).select(*A.ARCHIVE_COLUMNS)
+            sinks.append_archive(fresh, self.archive_path)
             if self.keep_buffer:
                 self._buffer(spark, events, batch_id)
             if self.daily_counts:
-                self._daily_counts(spark, events.select("event_date").distinct())
+                self._daily_counts(spark, fresh, batch_id)
             if self.prefixes:
-                self._prefixes(spark, events.select("src_ip").distinct(), batch_id)
+                self._prefixes(spark, fresh, batch_id)
         finally:
             events.unpersist()
 
@@ -143,29 +161,116 @@ class IngestBatch:
         snap = last.withColumn("pos", F.row_number().over(Window.orderBy(*STREAM_ORDER)).cast("long"))
         snap.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
-    def _daily_counts(self, spark: SparkSession, days: DataFrame) -> None:
-        archive = sinks.read_archive(spark, self.archive_path)
-        touched = archive.join(F.broadcast(days), "event_date", "left_semi")
-        counts = touched.groupBy(F.col("event_date").alias("day"), "eventid").agg(
-            F.count(F.lit(1)).alias("events"), F.countDistinct("session").alias("sessions")
+    def _daily_counts(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
+        """Add the inserted rows to per-(day, event type) counts.
+
+        Distinct sessions stay exact with a (day, eventid, session) table
+        partitioned by (day, batch_id): a batch reads only the days it
+        touches and only earlier batches, so a replay rewrites exactly its
+        own partitions. The counts table (days x event types) is written as
+        a new version per batch.
+        """
+        triples_path = f"{self.out}/daily_sessions"
+        triples = (
+            fresh.filter(F.col("session").isNotNull())
+            .select(F.col("event_date").alias("day"), "eventid", "session")
+            .distinct()
         )
+        if _exists(spark, triples_path):
+            days = triples.select("day").distinct()
+            stored = (
+                spark.read.parquet(triples_path)
+                .filter(F.col("batch_id") < batch_id)
+                .join(F.broadcast(days), "day", "left_semi")
+                .select("day", "eventid", "session")
+            )
+            triples = triples.join(stored, ["day", "eventid", "session"], "left_anti")
         (
-            counts.write.mode("overwrite")
+            triples.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(f"{self.out}/daily_counts")
+            .partitionBy("day", "batch_id")
+            .parquet(triples_path)
         )
-
-    def _prefixes(self, spark: SparkSession, prefixes: DataFrame, batch_id: int) -> None:
+        added = spark.read.parquet(triples_path).filter(F.col("batch_id") == batch_id)
+        delta = (
+            fresh.groupBy(F.col("event_date").alias("day"), "eventid")
+            .agg(F.count(F.lit(1)).alias("d_events"))
+            .join(added.groupBy("day", "eventid").agg(F.count(F.lit(1)).alias("d_sessions")), ["day", "eventid"], "full")
+        )
+        self._merge_version(spark, f"{self.out}/daily_counts", batch_id, delta, ["day", "eventid"], {
+            "events": "d_events", "sessions": "d_sessions"})
+
+    def _prefixes(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
+        """Merge the inserted rows into per-prefix activity.
+
+        first_seen, last_seen, events and the first sensor merge directly;
+        distinct sessions use a (prefix, session) table partitioned by a
+        hash bucket of the prefix and the batch id, read only for the
+        buckets a batch touches and earlier batches.
+        """
+        pairs_path = f"{self.out}/prefix_sessions"
+        bucket = F.pmod(F.xxhash64("src_ip"), F.lit(PREFIX_BUCKETS)).cast("int")
+        pairs = (
+            fresh.filter(F.col("session").isNotNull()).select("src_ip", "session").distinct()
+            .withColumn("bucket", bucket)
+        )
+        if _exists(spark, pairs_path):
+            touched = pairs.select("bucket").distinct()
+            stored = (
+                spark.read.parquet(pairs_path)
+                .filter(F.col("batch_id") < batch_id)
+                .join(F.broadcast(touched), "bucket", "left_semi")
+                .select("bucket", "src_ip", "session")
+            )
+            pairs = pairs.join(stored, ["bucket", "src_ip", "session"], "left_anti")
+        (
+            pairs.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "batch_id")
+            .parquet(pairs_path)
+        )
+        added = spark.read.parquet(pairs_path).filter(F.col("batch_id") == batch_id)
+        delta = fresh.groupBy("src_ip").agg(
+            F.min("ts").alias("d_first"),
+            F.max("ts").alias("d_last"),
+            F.count(F.lit(1)).alias("d_events"),
+            F.min(F.struct("ts", "id", "sensor")).alias("d_key"),
+        ).join(added.groupBy("src_ip").agg(F.count(F.lit(1)).alias("d_sessions")), "src_ip", "full")
         folder = f"{self.out}/prefixes"
-        archive = sinks.read_archive(spark, self.archive_path)
-        touched = archive.join(prefixes, "src_ip", "left_semi")
-        fresh = prefix_activity(touched)
         earlier = [i for i in _snapshots(spark, folder) if i < batch_id]
         if earlier:
             prev = spark.read.parquet(f"{folder}/batch_id={earlier[-1]}")
-            fresh = prev.join(prefixes, "src_ip", "left_anti").unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+            merged = prev.join(delta, "src_ip", "full")
+        else:
+            merged = delta
+            for c, t in (("first_seen", "timestamp"), ("last_seen", "timestamp"), ("events", "long"),
+                         ("sessions", "long"), ("first_key", "struct<ts:timestamp,id:string,sensor:string>")):
+                merged = merged.withColumn(c, F.lit(None).cast(t))
+        out = merged.select(
+            "src_ip",
+            F.least("first_seen", "d_first").alias("first_seen"),
+            F.greatest("last_seen", "d_last").alias("last_seen"),
+            (F.coalesce("events", F.lit(0)) + F.coalesce("d_events", F.lit(0))).alias("events"),
+            (F.coalesce("sessions", F.lit(0)) + F.coalesce("d_sessions", F.lit(0))).alias("sessions"),
+            F.least("first_key", "d_key").alias("first_key"),
+        ).withColumn("first_sensor", F.col("first_key.sensor"))
+        out.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+
+    def _merge_version(self, spark, folder, batch_id, delta, keys, sums) -> None:
+        earlier = [i for i in _snapshots(spark, folder) if i < batch_id]
+        if earlier:
+            prev = spark.read.parquet(f"{folder}/batch_id={earlier[-1]}")
+            merged = prev.join(delta, keys, "full")
+        else:
+            merged = delta
+            for c in sums:
+                merged = merged.withColumn(c, F.lit(None).cast("long"))
+        out = merged.select(
+            *keys, *[(F.coalesce(c, F.lit(0)) + F.coalesce(d, F.lit(0))).alias(c) for c, d in sums.items()]
+        )
+        out.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
 def prefix_activity(archive: DataFrame) -> DataFrame:

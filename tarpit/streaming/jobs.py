@@ -61,7 +61,7 @@ def stream_rolling_buffer(spark: SparkSession, folder: str, as_of: str = DEFAULT
 def stream_daily_counts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     out = run_folder(spark, "stream-daily")
     run_stream_ingest(spark, folder, out, as_of, keep_buffer=False, daily_counts=True)
-    return spark.read.parquet(f"{out}/daily_counts").select("day", "eventid", "events", "sessions")
+    return SI.latest_snapshot(spark, f"{out}/daily_counts").select("day", "eventid", "events", "sessions")
 
 
 def stream_new_prefixes(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -29,7 +29,7 @@ def test_restart_and_replay_equal_batch(spark, sf001):
     landing = f"{root}/landing"
 
     def run():
-        handler = SI.IngestBatch(out, geo, rep)
+        handler = SI.IngestBatch(out, geo, rep, daily_counts=True, prefixes=True)
         stream = SI.read_log_stream(spark, landing + "/*/*.parquet")
         SI.start_ingest(stream, handler, f"{out}/_checkpoint", {"availableNow": True}).awaitTermination()
 
@@ -47,3 +47,9 @@ def test_restart_and_replay_equal_batch(spark, sf001):
     assert len(snaps) == 2
     buf = SI.latest_snapshot(spark, f"{out}/buffer")
     assert buf.count() == 10_000 and buf.agg(F.max("pos")).first()[0] == 10_000
+    # Incremental per-day counts and prefix activity equal a recomputation.
+    for folder, want in (("daily_counts", SI.daily_counts(batch)), ("prefixes", SI.prefix_activity(batch))):
+        got = SI.latest_snapshot(spark, f"{out}/{folder}")
+        cols = want.columns
+        assert got.select(*cols).exceptAll(want).count() == 0
+        assert want.exceptAll(got.select(*cols)).count() == 0
