@@ -52,6 +52,7 @@ def test_page_cursor(spark):
 
 
 def test_search_modes(spark):
+    # Made-up attacker commands for the test.
     rows = [{"eventid": ev.COMMAND, "uuid": "a", "input": "uname -a"},
             {"eventid": ev.COMMAND, "uuid": "b", "input": "rm -rf .ssh; echo KEY mdrfckr >> .ssh/authorized_keys"}]
     _, archive, _, _ = _archive(spark, rows)

@@ -9,6 +9,7 @@ from tarpit.functions.rules import client_class, detect_cloud
 from tarpit.operators import classify as K
 from tarpit.operators.normalize import normalize_events
 
+# Made-up attacker commands for the test.
 # (input, live rule technique, backfill rule technique, live IoC labels)
 COMMANDS = [
     ("uname -a", "T1082", "T1082", []),
@@ -72,6 +73,7 @@ def test_null_input_falls_to_unix_shell(spark):
 
 
 def test_logins(spark):
+    # Made-up credentials for the test.
     users = [("root", "123456"), ("pi", "pizza"), ("admin", "admin"), ("345gs5662d34", "abc"),
              ("console", "a"), ("Solana", ""), ("guest", None)]
     rows = [{"eventid": ev.LOGIN_FAIL, "username": u, "password": p} for u, p in users]
