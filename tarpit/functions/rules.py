@@ -415,3 +415,25 @@ INTERESTING_TACTICS = [
     "Lateral Movement",
     "Impact",
 ]
+
+
+def cloud_case_sql(as_col: str, isp_col: str) -> str:
+    """The cloud rule as a DuckDB CASE expression, built from the same lists (for tests)."""
+    whens = [
+        f"WHEN regexp_matches(coalesce({isp_col}, ''), '(?i)({pattern})') THEN '{name}'"
+        for pattern, name in CLOUD_PATTERNS
+    ]
+    numbers = ", ".join(str(n) for n in CLOUD_AS_NUMBERS)
+    asn = f"TRY_CAST(regexp_extract(coalesce({as_col}, ''), '^AS([0-9]+)', 1) AS BIGINT)"
+    return "CASE " + " ".join(whens) + f" WHEN {asn} IN ({numbers}) THEN '{GENERIC_CLOUD}' END"
+
+
+def client_class_sql(version_col: str) -> str:
+    """The client-class rule as a DuckDB CASE expression (for tests)."""
+    v = f"lower(coalesce({version_col}, ''))"
+    human = " OR ".join(f"regexp_matches({v}, '{p}')" for p in HUMAN_CLIENT_PATTERNS)
+    return (
+        f"CASE WHEN contains({v}, 'libssh') THEN 'libssh' WHEN contains({v}, 'paramiko') THEN 'paramiko' "
+        f"WHEN {v} = 'ssh-2.0-go' OR starts_with({v}, 'ssh-2.0-go/') THEN 'golang' "
+        f"WHEN {human} THEN 'human' ELSE 'other_bot' END"
+    )

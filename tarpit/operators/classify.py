@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarpit.functions import rules as R
+from tarpit.functions.rules import client_class_sql
+from tarpit.operators.normalize import NORMALIZE_EVENTS_SQL
 
 PROFILES = {
     "live": (R.LIVE_ATTACK_RULES, R.LIVE_SIGNATURES),
@@ -67,3 +69,11 @@ def client_classes(events: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("class", R.client_class(F.col("version")))
     )
+
+
+# DuckDB statement of client_classes over the raw log table, for tests.
+CLIENT_CLASSES_SQL = f"""
+WITH n AS ({NORMALIZE_EVENTS_SQL})
+SELECT version, {client_class_sql("version")} AS class
+FROM (SELECT DISTINCT version FROM n WHERE version IS NOT NULL)
+"""

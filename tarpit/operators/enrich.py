@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarpit.functions.rules import detect_cloud
+from tarpit.functions.rules import cloud_case_sql, detect_cloud
 from tarpit.functions.times import MICROS_PER_DAY, minus_days, ts_literal
 from tarpit.operators.normalize import RAW_IP
 from tarpit.operators.ordering import number_within_groups
@@ -282,7 +282,7 @@ FROM g FULL OUTER JOIN r ON g.src_ip = r.src_ip
 
 # DuckDB statement of reputation_from_responses, for tests.
 REPUTATION_FROM_RESPONSES_SQL = """
-SELECT src_ip, fetched_at,
+SELECT src_ip, timezone('UTC', fetched_at) AS fetched_at,
        coalesce(data.abuseConfidenceScore, 0) AS score,
        coalesce(data.totalReports, 0) AS reports,
        coalesce(flatten(list_transform(coalesce(data.reports, [])[1:3],
@@ -290,3 +290,31 @@ SELECT src_ip, fetched_at,
 FROM reputation_responses
 WHERE data IS NOT NULL
 """
+
+_CLOUD_PRIMARY = cloud_case_sql('"as"', "isp")
+_CLOUD_FALLBACK = cloud_case_sql("org", "org")
+
+# DuckDB statements of the provider-response mappings, for tests.
+GEO_FROM_PRIMARY_SQL = f"""
+SELECT src_ip, timezone('UTC', fetched_at) AS fetched_at, country, city, "as" AS asn, isp,
+       nullif(reverse, '') AS rdns, {_CLOUD_PRIMARY} AS cloud
+FROM geo_responses WHERE status = 'success'
+"""
+
+GEO_FROM_BACKFILL_SQL = """
+SELECT src_ip, timezone('UTC', fetched_at) AS fetched_at, country, city, "as" AS asn, isp,
+       reverse AS rdns, CASE WHEN hosting THEN 'hosting' END AS cloud
+FROM geo_responses WHERE status = 'success'
+"""
+
+GEO_FROM_FALLBACK_SQL = f"""
+SELECT src_ip, timezone('UTC', fetched_at) AS fetched_at, country, city, org AS asn, org AS isp,
+       nullif(hostname, '') AS rdns, {_CLOUD_FALLBACK} AS cloud
+FROM geo_fallback_responses
+WHERE NOT coalesce(bogon, false) AND ip IS NOT NULL AND ip <> ''
+"""
+
+CLOUD_PROVIDERS_SQL = f"""
+SELECT "as", isp, {_CLOUD_PRIMARY} AS cloud
+FROM (SELECT DISTINCT "as", isp FROM geo_responses WHERE status = 'success')
+"""

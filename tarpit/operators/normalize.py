@@ -305,3 +305,22 @@ WHERE NOT coalesce(starts_with(src_ip, '192.168.') OR starts_with(src_ip, '127.'
                    OR starts_with(src_ip, '172.16.') OR starts_with(src_ip, '::1'), false)
   AND mip IS NOT NULL AND eventid IS NOT NULL AND eventid <> '' AND tsz IS NOT NULL
 """
+
+# DuckDB statement of representative_ips over the raw log table, for tests.
+REPRESENTATIVE_IPS_SQL = """
+WITH m AS (
+  SELECT src_ip, source_file, byte_offset,
+    CASE WHEN src_ip IS NULL OR src_ip = '' THEN NULL
+         WHEN contains(src_ip, ':') THEN split_part(src_ip, ':', 1) || ':x:x:x:x:x:x:x'
+         WHEN len(string_split(src_ip, '.')) = 4
+           THEN split_part(src_ip, '.', 1) || '.' || split_part(src_ip, '.', 2) || '.x.x'
+    END AS prefix
+  FROM honeypot_events
+  WHERE NOT coalesce(starts_with(src_ip, '192.168.'), false)
+), r AS (
+  SELECT prefix, src_ip, count(*) OVER (PARTITION BY prefix) AS rows,
+         row_number() OVER (PARTITION BY prefix ORDER BY source_file, byte_offset) AS k
+  FROM m WHERE prefix IS NOT NULL
+)
+SELECT prefix, src_ip AS rep_ip, rows FROM r WHERE k = 1
+"""

@@ -3,8 +3,17 @@
 import duckdb
 import pytest
 
-from tarpit.operators.enrich import KNOWN_IPS_SQL, REPUTATION_FROM_RESPONSES_SQL
-from tarpit.operators.normalize import DISTINCT_SOURCES_SQL, REJECTED_SOURCES_SQL
+from tarpit.operators.campaigns import FINGERPRINT_CLUSTERS_SQL, POST_QUANTUM_CLIENTS_SQL
+from tarpit.operators.classify import CLIENT_CLASSES_SQL
+from tarpit.operators.enrich import (
+    CLOUD_PROVIDERS_SQL,
+    GEO_FROM_BACKFILL_SQL,
+    GEO_FROM_FALLBACK_SQL,
+    GEO_FROM_PRIMARY_SQL,
+    KNOWN_IPS_SQL,
+    REPUTATION_FROM_RESPONSES_SQL,
+)
+from tarpit.operators.normalize import DISTINCT_SOURCES_SQL, REJECTED_SOURCES_SQL, REPRESENTATIVE_IPS_SQL
 from tarpit.operators.trends import LATE_ARRIVALS_SQL
 from tarpit.plans import jobs
 from tarpit.streaming import jobs as stream_jobs
@@ -32,6 +41,14 @@ def _norm(rows):
         (jobs.rejected_sources, REJECTED_SOURCES_SQL),
         (jobs.known_ips, KNOWN_IPS_SQL),
         (jobs.late_arrivals, LATE_ARRIVALS_SQL),
+        (jobs.geo_from_primary, GEO_FROM_PRIMARY_SQL),
+        (jobs.geo_from_backfill, GEO_FROM_BACKFILL_SQL),
+        (jobs.geo_from_fallback, GEO_FROM_FALLBACK_SQL),
+        (jobs.cloud_providers, CLOUD_PROVIDERS_SQL),
+        (jobs.representative_ips, REPRESENTATIVE_IPS_SQL),
+        (jobs.post_quantum_clients, POST_QUANTUM_CLIENTS_SQL),
+        (jobs.fingerprint_clusters, FINGERPRINT_CLUSTERS_SQL),
+        (jobs.client_classes, CLIENT_CLASSES_SQL),
     ],
 )
 def test_matches_duckdb(spark, duck, sf001, job, sql):
