@@ -296,9 +296,21 @@ def ioc_literal(ioc_type: str, label: str, severity: str) -> Column:
 
 
 def matching_iocs(signatures: list[Signature]) -> Column:
-    """Array of every matching signature's IoC in list order; NULL when none match."""
-    items = [F.when(F.coalesce(s.condition(), F.lit(False)), ioc_literal(s.ioc_type, s.label, s.severity)) for s in signatures]
-    arr = F.array_compact(F.array(*items))
+    """Array of every matching signature's IoC in list order (empty when none match).
+
+    Built from conditional one-element arrays joined with ``concat`` rather
+    than a higher-order filter, so it compiles into whole-stage code.
+    """
+    empty = F.array().cast(IOC_ARRAY)
+    parts = [
+        F.when(F.coalesce(s.condition(), F.lit(False)), F.array(ioc_literal(s.ioc_type, s.label, s.severity))).otherwise(empty)
+        for s in signatures
+    ]
+    return F.concat(*parts)
+
+
+def null_if_empty(arr: Column) -> Column:
+    """NULL for an empty IoC array; apply in a separate projection so ``arr`` is computed once."""
     return F.when(F.size(arr) > 0, arr).otherwise(F.lit(None).cast(IOC_ARRAY))
 
 
@@ -323,9 +335,9 @@ def reputation_ioc(score: Column, reports: Column) -> Column:
 
 
 def append_ioc(iocs: Column, extra: Column) -> Column:
-    """iocs followed by extra (when not NULL); NULL when the result is empty."""
-    merged = F.concat(F.coalesce(iocs, F.array().cast(IOC_ARRAY)), F.array_compact(F.array(extra)))
-    return F.when(F.size(merged) > 0, merged).otherwise(F.lit(None).cast(IOC_ARRAY))
+    """iocs followed by extra (when not NULL); possibly empty, see null_if_empty."""
+    empty = F.array().cast(IOC_ARRAY)
+    return F.concat(F.coalesce(iocs, empty), F.when(extra.isNull(), empty).otherwise(F.array(extra)))
 
 
 # ---------------------------------------------------------------------------

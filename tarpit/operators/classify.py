@@ -35,13 +35,15 @@ def classify_attack(events: DataFrame, rules=R.LIVE_ATTACK_RULES) -> DataFrame:
 
 def match_iocs(events: DataFrame, signatures=R.LIVE_SIGNATURES) -> DataFrame:
     """Add iocs: every matching signature in list order, NULL when none."""
-    return events.withColumn("iocs", R.matching_iocs(signatures))
+    listed = events.withColumn("__iocs", R.matching_iocs(signatures))
+    return listed.withColumn("iocs", R.null_if_empty(F.col("__iocs"))).drop("__iocs")
 
 
 def add_reputation_ioc(events: DataFrame, score: str = "abuse_score", reports: str = "abuse_reports") -> DataFrame:
     """Append the reputation indicator last when the score exceeds 25."""
     extra = R.reputation_ioc(F.col(score), F.col(reports))
-    return events.withColumn("iocs", R.append_ioc(F.col("iocs"), extra))
+    listed = events.withColumn("__iocs", R.append_ioc(F.col("iocs"), extra))
+    return listed.withColumn("iocs", R.null_if_empty(F.col("__iocs"))).drop("__iocs")
 
 
 def classify(events: DataFrame, profile: str = "live") -> DataFrame:
