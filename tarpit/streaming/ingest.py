@@ -128,15 +128,20 @@ class IngestBatch:
         try:
             first = first_arrival_by_day(events, STREAM_ORDER)
             rows = A.enrich_and_classify(first, self.geo, self.reputation)
-            # The rows this batch inserts are staged under its batch id before
-            # the archive append. A replay after a failure reuses a complete
-            # stage, so the derived tables see the same rows; the append
-            # itself skips ids already stored.
-            stage = f"{self.out}/inserted/batch_id={batch_id}"
-            if not _exists(spark, f"{stage}/_SUCCESS"):
-                sinks.new_rows(rows, self.archive_path).write.mode("overwrite").parquet(stage)
-            fresh = spark.read.schema(A.ARCHIVE_SCHEMA_DDL).parquet(stage).select(*A.ARCHIVE_COLUMNS)
-            sinks.append_archive(fresh, self.archive_path)
+            # When derived tables are kept, the rows this batch inserts are
+            # staged under its batch id before the archive append. A replay
+            # after a failure reuses a complete stage, so the derived tables
+            # see the same rows; the append itself skips ids already stored.
+            if self.daily_counts or self.prefixes:
+                stage = f"{self.out}/inserted/batch_id={batch_id}"
+                if not _exists(spark, f"{stage}/_SUCCESS"):
+                    sinks.new_rows(rows, self.archive_path).write.mode("overwrite").parquet(stage)
+                fresh = spark.read.schema(A.ARCHIVE_SCHEMA_DDL).parquet(stage).select(*A.ARCHIVE_COLUMNS)
+                sinks.append_archive(fresh, self.archive_path)
+            else:
+                # Without derived tables nothing else needs the inserted rows.
+                fresh = None
+                sinks.append_archive(rows, self.archive_path)
             if self.keep_buffer:
                 self._buffer(spark, events, batch_id)
             if self.daily_counts:
