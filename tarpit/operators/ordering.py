@@ -21,7 +21,7 @@ def _col(c) -> Column:
 def number_within_groups(
     df: DataFrame, group: str, order: list, name: str = "seq", partitions: int | None = None
 ) -> DataFrame:
-    """Add a 1-based position of each row within its group by ``order``.
+    """Add a 1-based position of each row within its group by ``order`` (eager: checkpoints).
 
     ``order`` holds column names or sort expressions and must make rows
     unique within a group for the numbering to be deterministic.
@@ -32,10 +32,13 @@ def number_within_groups(
     ranged = df.repartitionByRange(n, F.col(group), *sort).withColumn(
         "__slice", F.spark_partition_id()
     )
+    # Slice ids come from range boundaries that Spark samples at run time;
+    # checkpoint() fixes them once so the local numbers and the slice sizes
+    # below are computed from the same slicing.
     local = ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy(group, "__slice").orderBy(*sort))
-    )
-    sizes = ranged.groupBy(group, "__slice").agg(F.count(F.lit(1)).alias("__size"))
+    ).checkpoint()
+    sizes = local.groupBy(group, "__slice").agg(F.max("__local").alias("__size"))
     offsets = sizes.withColumn(
         "__offset",
         F.coalesce(
@@ -64,8 +67,8 @@ def running_total(df: DataFrame, order: str, value: str, name: str, partitions:
     local = ranged.withColumn(
         "__local",
         F.sum(value).over(Window.partitionBy("__slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    sizes = ranged.groupBy("__slice").agg(F.sum(value).alias("__size"))
+    ).checkpoint()
+    sizes = local.groupBy("__slice").agg(F.sum(value).alias("__size"))
     # One row per slice: a window over that small table gives the offsets.
     offsets = sizes.withColumn(
         "__offset",
