@@ -342,7 +342,7 @@ def list_posts(spark: SparkSession, folder: str) -> DataFrame:
     return P.list_posts(read_table(spark, folder, "posts")).drop("__order")
 
 
-def posts_by_tag(spark: SparkSession, folder: str, tag: str = "campaign") -> DataFrame:
+def posts_by_tag(spark: SparkSession, folder: str, tag: str = "commands") -> DataFrame:
     return P.posts_by_tag(P.list_posts(read_table(spark, folder, "posts")), tag)
 
 
