@@ -69,16 +69,18 @@ def run_ingest_requests(requests: DataFrame, lookups: Lookups, out: str) -> dict
         carry=REQUEST_ORDER + ("route",),
         keep_raw_ip=True,
     )
-    first = first_arrival_by_day(events, REQUEST_ORDER)
+    # First arrivals and the rows actually inserted are materialized once:
+    # the archive write and the per-request report both read them.
+    first = first_arrival_by_day(events, REQUEST_ORDER).checkpoint()
     archive = A.enrich_and_classify(first, lookups.geo, lookups.reputation)
-    sinks.append_archive(archive, paths["archive"])
+    fresh = sinks.new_rows(archive, paths["archive"]).checkpoint()
+    sinks.write_rows(fresh, paths["archive"])
     buffer = A.rolling_buffer(
         events.filter(F.col("route") == LIVE_ROUTE), lookups.geo, lookups.reputation, order=REQUEST_ORDER
     )
     buffer.select("pos", *A.ARCHIVE_COLUMNS).write.mode("errorifexists").parquet(paths["buffer"])
     read = elements.groupBy("request_id").agg(F.count(F.lit(1)).alias("events_read"))
-    stored = sinks.read_archive(elements.sparkSession, paths["archive"]).select("id")
-    inserted = first.join(stored, "id", "left_semi").groupBy("request_id").agg(
+    inserted = first.join(fresh.select("id"), "id", "left_semi").groupBy("request_id").agg(
         F.count(F.lit(1)).alias("rows_inserted")
     )
     report = requests.select("request_id", "route").join(read, "request_id", "left").join(inserted, "request_id", "left")
