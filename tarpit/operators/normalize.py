@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarpit.functions import eventtypes as ev
-from tarpit.functions.addresses import INTERNAL_PREFIXES, drop_reason, is_internal, keep_source, mask_ip
+from tarpit.functions.addresses import INTERNAL_PREFIXES, drop_reason, is_internal, mask_ip
 from tarpit.functions.times import parse_iso, utc_date
 
 # Columns of a normalized event, in output order.
