@@ -2,9 +2,10 @@
 
 Normalization drops internal and unmaskable sources, masks the address,
 parses the ISO-8601 time, derives a stable id, masks passwords, and keeps
-each per-type field only on the event types that own it. It is a single
-projection plus filters, so it runs inside one whole-stage-codegen span
-and streams without state.
+each per-type field only on the event types that own it. It is a few
+projections and filters with no shuffle, so it runs inside whole-stage
+code and streams without state. The address mask and the parsed time are
+computed once in the first projection and reused by the filters and the id.
 """
 
 from __future__ import annotations

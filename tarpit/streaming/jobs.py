@@ -27,13 +27,19 @@ def run_stream_ingest(
     out: str,
     as_of: str = DEFAULT_AS_OF,
     trigger: dict | None = None,
+    files_per_trigger: int | None = None,
     **handler_options,
 ) -> SI.IngestBatch:
-    """Run the ingest stream over the folder's sensor log into ``out``."""
+    """Run the ingest stream over the folder's sensor log into ``out``.
+
+    ``trigger`` defaults to running everything present and stopping; pass
+    ``SI.DEFAULT_TRIGGER`` (every 30 seconds) for a long-running service.
+    ``files_per_trigger`` bounds the files each micro-batch takes.
+    """
     handler = SI.IngestBatch(
         out, I.geo_lookup(spark, folder, as_of), I.reputation_lookup(spark, folder, as_of), **handler_options
     )
-    stream = SI.read_log_stream(spark, table_path(folder, "honeypot_events"))
+    stream = SI.read_log_stream(spark, table_path(folder, "honeypot_events"), files_per_trigger)
     q = SI.start_ingest(stream, handler, f"{out}/_checkpoint", trigger or RUN_TO_END)
     q.awaitTermination()
     return handler
