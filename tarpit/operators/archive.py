@@ -92,6 +92,11 @@ def build_archive(
     return classify(first, profile).select(*ARCHIVE_COLUMNS)
 
 
+def merge_events(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Ordered union of two event frames, duplicates kept; missing columns become NULL."""
+    return existing.unionByName(incoming, allowMissingColumns=True)
+
+
 def rolling_buffer(
     normalized: DataFrame,
     geo: DataFrame,

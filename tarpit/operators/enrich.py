@@ -159,13 +159,19 @@ def build_geo_lookup(
     """
     at = ts_literal(as_of)
     cols = ["src_ip", "fetched_at", *GEO_FIELDS]
-    p = held_entries(primary.select(*cols), at, ttl_days)
-    f = held_entries(fallback.select(*cols), at, ttl_days)
-    p_ok = p.filter(
-        F.col("held_age_ok") & (_nonempty(F.col("country")) | _nonempty(F.col("asn")) | _nonempty(F.col("isp")))
-    ).drop("held_age_ok").withColumn("source", F.lit("primary"))
-    f_ok = f.filter(F.col("held_age_ok")).drop("held_age_ok").withColumn("source", F.lit("fallback"))
-    f_only = f_ok.join(p_ok.select("src_ip"), "src_ip", "left_anti")
+    p = held_entries(primary.select(*cols), at, ttl_days).filter("held_age_ok").drop("held_age_ok")
+    f = held_entries(fallback.select(*cols), at, ttl_days).filter("held_age_ok").drop("held_age_ok")
+    return resolve_geo(p, f)
+
+
+def resolve_geo(primary: DataFrame, fallback: DataFrame) -> DataFrame:
+    """Per address, the primary record when it has a country, AS or ISP, else the whole fallback record.
+
+    A primary with only a city and no fallback gives no row.
+    """
+    usable = _nonempty(F.col("country")) | _nonempty(F.col("asn")) | _nonempty(F.col("isp"))
+    p_ok = primary.filter(usable).withColumn("source", F.lit("primary"))
+    f_only = fallback.join(p_ok.select("src_ip"), "src_ip", "left_anti").withColumn("source", F.lit("fallback"))
     out = p_ok.unionByName(f_only)
     return out.select("src_ip", *GEO_FIELDS, "fetched_at", "source")
 

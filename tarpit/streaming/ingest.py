@@ -160,7 +160,7 @@ class IngestBatch:
         )
         if earlier:
             prev = spark.read.parquet(f"{folder}/batch_id={earlier[-1]}").drop("pos")
-            fresh = prev.select(*fresh.columns).unionByName(fresh)
+            fresh = A.merge_events(prev.select(*fresh.columns), fresh)
         # The buffer is bounded, so numbering it in one window is cheap.
         last = fresh.orderBy(*[F.col(c).desc() for c in STREAM_ORDER]).limit(self.buffer_size)
         snap = last.withColumn("pos", F.row_number().over(Window.orderBy(*STREAM_ORDER)).cast("long"))
