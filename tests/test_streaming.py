@@ -53,3 +53,21 @@ def test_restart_and_replay_equal_batch(spark, sf001):
         cols = want.columns
         assert got.select(*cols).exceptAll(want).count() == 0
         assert want.exceptAll(got.select(*cols)).count() == 0
+
+
+def test_stream_buffer_and_state_equal_batch(spark, sf001):
+    from tarpit.operators import normalize as N
+    from tarpit.plans import jobs
+    from tarpit.streaming import jobs as stream_jobs
+
+    streamed = stream_jobs.stream_rolling_buffer(spark, sf001)
+    batch = jobs.rolling_buffer(spark, sf001)
+    cols = ["id", "ts", "eventid", "session", "src_ip", "sensor", "attack_id"]
+    assert streamed.count() == batch.count()
+    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    state = stream_jobs.stream_lookup_state(spark, sf001)
+    sources = N.distinct_sources(inputs.log(spark, sf001))
+    assert state.count() == sources.count()
+    geo = inputs.geo_lookup(spark, sf001)
+    with_geo = sources.join(geo, "src_ip", "left_semi").count()
+    assert state.filter("has_geo").count() == with_geo
