@@ -221,8 +221,12 @@ def first_arrival_by_day(events: DataFrame, order: list[str] | tuple[str, ...],
     each task with a narrow run of days, so a date-partitioned write makes
     few files per task.
     """
-    n = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = events.repartitionByRange(n, "event_date", "id")
+    # Without an explicit count adaptive execution may merge small ranges.
+    ranged = (
+        events.repartitionByRange(partitions, "event_date", "id")
+        if partitions
+        else events.repartitionByRange("event_date", "id")
+    )
     return first_arrival(ranged, order, key=["event_date", "id"])
 
 

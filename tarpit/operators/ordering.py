@@ -26,10 +26,9 @@ def number_within_groups(
     ``order`` holds column names or sort expressions and must make rows
     unique within a group for the numbering to be deterministic.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [_col(c) for c in order]
-    ranged = df.repartitionByRange(n, F.col(group), *sort).withColumn(
+    keys = [F.col(group), *sort]
+    ranged = (df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)).withColumn(
         "__slice", F.spark_partition_id()
     )
     # Slice ids come from range boundaries that Spark samples at run time;
@@ -61,9 +60,9 @@ def running_total(df: DataFrame, order: str, value: str, name: str, partitions:
     locally and offset by the totals of the slices before them, so no
     single task sees every row.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(order)).withColumn("__slice", F.spark_partition_id())
+    ranged = (
+        df.repartitionByRange(partitions, F.col(order)) if partitions else df.repartitionByRange(F.col(order))
+    ).withColumn("__slice", F.spark_partition_id())
     local = ranged.withColumn(
         "__local",
         F.sum(value).over(Window.partitionBy("__slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)),

@@ -57,3 +57,24 @@ def test_positions_match_brute_force(spark, sf001):
     for items in by_session.values():
         ordered = sorted(items, key=lambda r: (r.ts, r.id))
         assert [r.seq for r in ordered] == list(range(1, len(items) + 1))
+
+
+def test_command_transitions_match_brute_force(spark, sf001):
+    from collections import Counter, defaultdict
+
+    archive = inputs.archive(spark, sf001)
+    rows = archive.filter(
+        "session is not null and eventid = 'cowrie.command.input' and input is not null"
+    ).select("session", "ts", "id", "input").collect()
+    by_session = defaultdict(list)
+    for r in rows:
+        by_session[r.session].append(r)
+    pairs, sessions = Counter(), defaultdict(set)
+    for s, items in by_session.items():
+        items.sort(key=lambda r: (r.ts, r.id))
+        for a, b in zip(items, items[1:]):
+            pairs[(a.input, b.input)] += 1
+            sessions[(a.input, b.input)].add(s)
+    want = {(k[0], k[1], v, len(sessions[k])) for k, v in pairs.items()}
+    got = {tuple(r) for r in jobs.command_transitions(spark, sf001).collect()}
+    assert got == want
