@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarpit.llm import decontamination, language, line_dedup, packing, sharding, simhash, token_counts as pieces
+from tarpit.llm import decontamination, language, line_dedup, neighbours, packing, passages, sharding, simhash, token_files
+from tarpit.llm import token_counts as pieces
+from tarpit.llm.encoding import specification
+from tarpit.session import run_folder
 from tarpit.sources.tables import read_table
 
 
@@ -41,3 +45,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that every document loses because others share them."""
     return line_dedup.line_report(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every row whose vec_id is divisible by 20."""
+    return neighbours.search(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as range-coded token files, and what reading them back gives per document."""
+    path = run_folder(spark, "token-files")
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, specification("byte_bpe_50k.json"))
+    return token_files.token_manifest(spark, path)
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents repeat from earlier ones."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))
