@@ -11,6 +11,7 @@ ASCII-case-insensitive LIKE.
 from __future__ import annotations
 
 import unicodedata
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +28,10 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
-def _accent_table(first: int = 0x00C0, last: int = 0x024F) -> tuple[str, str]:
+def _accent_table(*blocks: range) -> tuple[str, str]:
     """Latin letters with diacritics and their base letters, from Unicode decomposition."""
     src, dst = [], []
-    for cp in range(first, last + 1):
+    for cp in chain(*blocks):
         ch = chr(cp)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():
@@ -39,7 +40,8 @@ def _accent_table(first: int = 0x00C0, last: int = 0x024F) -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-_ACCENTED, _BASES = _accent_table()
+# Latin-1 to Latin Extended-B, and Latin Extended Additional.
+_ACCENTED, _BASES = _accent_table(range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
 
 
 def fold(text: Column) -> Column:

@@ -195,3 +195,24 @@ def stats_with_fallback(archive: DataFrame, buffer: DataFrame, min_rows: int = 1
         .drop("__archive_rows")
     )
     return a_ok.unionByName(b_ok)
+
+
+def top_talkers_by_asn(window: DataFrame) -> DataFrame:
+    """Networks and their cloud label ranked by sessions; equal sessions share a rank.
+
+    Unknown networks form a group of their own. One row per network is left
+    when ranks are given.
+    """
+    asn = F.nullif(F.col("geo_asn"), F.lit(""))
+    per = window.groupBy(asn.alias("asn"), F.col("geo_cloud").alias("cloud")).agg(
+        F.countDistinct("session").alias("sessions"), F.count(F.lit(1)).alias("events")
+    )
+    return per.withColumn("rank", F.rank().over(Window.orderBy(F.col("sessions").desc())).cast("long"))
+
+
+def login_release(archive: DataFrame) -> DataFrame:
+    """Login events with a mask that spells out no password: up to three characters become '***'."""
+    strict = F.when(F.col("password_len").between(1, 3), F.lit("***")).otherwise(F.col("password_hash"))
+    return archive.filter(F.col("eventid").isin(*ev.LOGINS)).select(
+        "id", "ts", "session", "src_ip", "username", strict.alias("password_hash"), "password_len"
+    )

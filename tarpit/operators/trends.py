@@ -9,10 +9,7 @@ summaries merged by a small aggregate for frequent commands.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarpit.functions import eventtypes as ev
@@ -90,7 +87,7 @@ def ioc_severity_daily(archive: DataFrame) -> DataFrame:
 def late_arrivals(raw: DataFrame) -> DataFrame:
     """Rows per (sensor, days between the event and its landing day)."""
     ts = parse_iso(F.col("timestamp"))
-    landing = F.try_to_date(F.element_at(F.split(F.col("source_file"), "/"), 3))
+    landing = F.try_to_date(F.try_element_at(F.split(F.col("source_file"), "/"), F.lit(3)))
     rows = raw.select("sensor", ts.alias("ts"), landing.alias("landing")).filter(F.col("ts").isNotNull())
     lag = F.datediff(F.col("landing"), utc_date(F.col("ts")))
     return rows.groupBy("sensor", lag.cast("int").alias("lag_days")).agg(F.count(F.lit(1)).alias("rows"))
@@ -101,11 +98,17 @@ def country_dwell_time(archive: DataFrame) -> DataFrame:
     rows = archive.filter((F.col("eventid") == ev.CLOSED) & F.col("duration").isNotNull()).withColumn(
         "country", F.coalesce(F.nullif(F.col("geo_country"), F.lit("")), F.lit("??"))
     )
-    return rows.groupBy("country").agg(
-        F.countDistinct("session").alias("sessions"),
-        F.count(F.lit(1)).alias("closed"),
-        F.median("duration").alias("median"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY duration)").alias("p90"),
+    # Ranks are picked from running counts of distinct durations, so no task holds a country's sessions.
+    totals = rows.groupBy("country").agg(F.countDistinct("session").alias("sessions"), F.count(F.lit(1)).alias("closed"))
+    upto = Window.partitionBy("country").orderBy("duration").rowsBetween(Window.unboundedPreceding, 0)
+    steps = rows.groupBy("country", "duration").count().withColumn("upto", F.sum("count").over(upto))
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when(F.col("upto") >= rank, F.col("duration")))
+
+    n = F.col("closed")
+    return steps.join(totals, "country").groupBy("country", "sessions", "closed").agg(
+        ((at(F.floor((n + 1) / 2)) + at(F.ceil((n + 1) / 2))) / 2).alias("median"), at(F.ceil(n * 9 / 10)).alias("p90")
     )
 
 
@@ -129,42 +132,19 @@ def approx_duration_quantiles(archive: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for b in batches:
-            vc = b["cmd"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        if len(counts) > counters:
-            # Subtract the (counters+1)-th count from the survivors: each
-            # estimate then undercounts by at most (partition rows)/(counters+1).
-            cut = counts.iloc[counters]
-            counts = counts.iloc[:counters] - cut
-            counts = counts[counts > 0]
-        yield pd.DataFrame({"cmd": counts.index.astype(str), "n": counts.values.astype("int64")})
-
-    return summarize
-
-
-def approx_top_commands(archive: DataFrame, n: int = 20, epsilon: float = 0.001) -> DataFrame:
-    """Approximate top-n commands with count error at most epsilon * N.
-
-    Each partition keeps a Misra-Gries summary of ceil(1/epsilon) counters
-    (Arrow-batched mapInPandas); summaries merge by summing, so the error
-    of a merged estimate is bounded by N / (counters + 1) < epsilon * N and
-    the long tail of unique commands is never shuffled.
+def approx_top_commands(archive: DataFrame, n: int = 20) -> DataFrame:
+    """The n most frequent commands; which of the commands tied at the end get in is arbitrary.
+
+    Commands are counted by a 64-bit hash, so their texts are not shuffled;
+    the texts of the n hashes are looked up afterwards.
     """
-    counters = int(-(-1 // epsilon))
     cmds = archive.filter((F.col("eventid") == ev.COMMAND) & F.col("input").isNotNull()).select(
-        F.col("input").alias("cmd")
+        F.col("input").alias("cmd"), F.xxhash64("input").alias("hash")
     )
-    summaries = cmds.mapInPandas(_misra_gries(counters), "cmd string, n long")
-    merged = summaries.groupBy("cmd").agg(F.sum("n").alias("est"))
-    return merged.orderBy(F.col("est").desc(), F.col("cmd").asc()).limit(n).select(
-        "cmd", F.col("est").cast("double").alias("est_count")
+    top = cmds.groupBy("hash").count().orderBy(F.col("count").desc(), "hash").limit(n)
+    return (
+        cmds.join(F.broadcast(top), "hash").groupBy("hash").agg(F.min("cmd").alias("cmd"), F.first("count").alias("count"))
+        .select("cmd", F.col("count").cast("double").alias("est_count")).orderBy(F.col("est_count").desc(), "cmd")
     )
 
 

@@ -8,6 +8,7 @@ rerun inserts nothing.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -57,10 +58,14 @@ def ingest_requests_buffer(requests: DataFrame, lookups: Lookups, size: int = 10
 
 
 def run_ingest_requests(requests: DataFrame, lookups: Lookups, out: str) -> dict[str, str]:
-    """Ingest posted batches: rejects, archive, live buffer and a per-request report."""
+    """Ingest posted batches: rejects, archive, live buffer and a per-request report.
+
+    Further batches go to the same archive, rejects and report; each run writes
+    the buffer of its own live events.
+    """
     parsed = parse_envelopes(requests)
-    paths = {k: f"{out}/{k}" for k in ("rejects", "archive", "buffer", "report")}
-    parsed.rejects.write.mode("errorifexists").parquet(paths["rejects"])
+    paths = {k: f"{out}/{k}" for k in ("rejects", "archive", "report")} | {"buffer": f"{out}/buffer-{uuid.uuid4().hex[:12]}"}
+    parsed.rejects.write.mode("append").parquet(paths["rejects"])
     # Parsed elements feed the archive, the buffer and the report; they are
     # kept for the duration of this run only.
     elements = parsed.rows.persist()
@@ -89,7 +94,7 @@ def run_ingest_requests(requests: DataFrame, lookups: Lookups, out: str) -> dict
         "route",
         F.coalesce("events_read", F.lit(0)).alias("events_read"),
         F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted"),
-    ).write.mode("errorifexists").parquet(paths["report"])
+    ).write.mode("append").parquet(paths["report"])
     elements.unpersist()
     return paths
 
@@ -110,8 +115,8 @@ def import_normalized(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 def run_import_normalized(requests: DataFrame, out: str) -> dict[str, str]:
     rows, rejected = import_normalized(requests)
     paths = {"archive": f"{out}/archive", "rejects": f"{out}/rejects"}
-    rejected.write.mode("errorifexists").parquet(paths["rejects"])
-    sinks.append_archive(rows, paths["archive"])
+    rejected.write.mode("append").parquet(paths["rejects"])
+    sinks.append_archive(rows, paths["archive"], any_day=True)
     return paths
 
 
@@ -162,7 +167,10 @@ def run_backfill(
             last = spark.read.parquet(progress).agg(F.max("offset")).first()[0]
             offset = int(last or 0)
     parsed = parse_log_lines(lines)
-    parsed.rejects.write.mode("append").parquet(f"{out}/skipped")
+    chosen = (F.col("n") > offset) & (F.col("n") <= (max_lines or 2**62))
+    # A line listed twice is skipped once, and a resumed run starts after the lines it has seen.
+    skipped = parsed.rejects.filter(chosen).dropDuplicates(["source_file", "line_no"]).checkpoint()
+    skipped.write.mode("append").parquet(f"{out}/skipped")
     events = backfill_events(lines, offset, max_lines)
     sources = events.groupBy(F.col("raw_ip").alias("src_ip")).agg(F.count(F.lit(1)).alias("rows"))
     E.lookup_worklist(sources, lookups.geo).write.mode("append").parquet(f"{out}/worklist")
@@ -170,10 +178,11 @@ def run_backfill(
     first = first_arrival_by_day(events, LINE_ORDER)
     rows = A.enrich_and_classify(first, lookups.geo, lookups.reputation, "backfill", hosting)
     inserted = sinks.append_archive(rows, f"{out}/archive")
-    reached = events.agg(F.max("n")).first()[0]
-    new_offset = max(offset, int(reached or offset))
-    spark.createDataFrame([(new_offset, inserted)], "offset long, inserted long").write.mode("append").parquet(progress)
-    return {"archive": f"{out}/archive", "offset": new_offset, "inserted": inserted}
+    bad = skipped.agg(F.count(F.lit(1)), F.max("n")).first()
+    reached = parsed.rows.filter(chosen).agg(F.max("n")).first()[0]
+    new_offset = max(offset, int(reached or 0), int(bad[1] or 0))
+    spark.createDataFrame([(new_offset, inserted, bad[0])], "offset long, inserted long, skipped long").write.mode("append").parquet(progress)
+    return {"archive": f"{out}/archive", "offset": new_offset, "inserted": inserted, "skipped": bad[0]}
 
 
 # ---------------------------------------------------------------------------

@@ -32,6 +32,7 @@ from tarpit.plans import ingest as IG
 from tarpit.plans import inputs as I
 from tarpit.session import run_folder
 from tarpit.sources import sinks
+from tarpit.sources.parsers import Parsed
 from tarpit.sources.parsers import parse_envelopes as _parse_envelopes
 from tarpit.sources.parsers import parse_log_lines as _parse_log_lines
 from tarpit.sources.tables import read_table
@@ -58,12 +59,21 @@ def normalize_events(spark: SparkSession, folder: str) -> DataFrame:
     return I.normalized(spark, folder).select(*N.EVENT_COLUMNS, "source_file", "byte_offset")
 
 
+def _with_side_tables(parsed: Parsed, out: str) -> DataFrame:
+    parsed.rejects.write.parquet(f"{out}/rejects")
+    parsed.counts.write.parquet(f"{out}/counts")
+    return parsed.rows
+
+
 def parse_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _parse_log_lines(read_table(spark, folder, "log_lines")).rows
+    """Typed records of all log lines; skipped lines and counts are written beside the job's other output."""
+    return _with_side_tables(_parse_log_lines(read_table(spark, folder, "log_lines")), run_folder(spark, "log-lines"))
 
 
 def parse_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _parse_envelopes(read_table(spark, folder, "ingest_requests")).rows
+    """One row per posted element; rejected bodies and counts are written beside the job's other output."""
+    parsed = _parse_envelopes(read_table(spark, folder, "ingest_requests"))
+    rows = _with_side_tables(parsed, run_folder(spark, "envelopes"))
     return rows.select(
         "request_id", "pos", "route", "received_at", "uuid", "timestamp", "eventid", "session", "src_ip",
         "sensor", "input", "username", "password",
@@ -251,6 +261,14 @@ def top_sources(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, da
     return ST.top_sources(_window(spark, folder, as_of, days), n)
 
 
+def top_talkers_by_asn(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    return ST.top_talkers_by_asn(_window(spark, folder, as_of, days))
+
+
+def login_release(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return ST.login_release(I.archive(spark, folder, as_of))
+
+
 def top_commands(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, days: int = 7, n: int = 10) -> DataFrame:
     return ST.top_commands(_window(spark, folder, as_of, days), n)
 
@@ -330,7 +348,10 @@ def drop_reported_sessions(spark: SparkSession, folder: str, as_of: str = DEFAUL
 
 
 def weekly_notable_sessions(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return SS.weekly_digest(I.archive(spark, folder, as_of), read_table(spark, folder, "posts"), as_of)
+    """Digests of the week's most notable sessions, written for the drafting step and returned."""
+    path = f"{run_folder(spark, 'weekly-digests')}/digests"
+    SS.weekly_digest(I.archive(spark, folder, as_of), read_table(spark, folder, "posts"), as_of).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------------------
@@ -342,6 +363,11 @@ def list_posts(spark: SparkSession, folder: str) -> DataFrame:
     return P.list_posts(read_table(spark, folder, "posts")).drop("__order")
 
 
+def post_index(spark: SparkSession, folder: str) -> DataFrame:
+    """All published posts by id, date and title."""
+    return P.post_index(read_table(spark, folder, "posts"))
+
+
 def posts_by_tag(spark: SparkSession, folder: str, tag: str = "commands") -> DataFrame:
     return P.posts_by_tag(P.list_posts(read_table(spark, folder, "posts")), tag)
 

@@ -34,7 +34,7 @@ from tarpit.operators.enrich import GEO_TTL_DAYS, REPUTATION_TTL_DAYS
 from tarpit.operators.normalize import distinct_sources, first_arrival_by_day, normalize_events
 from tarpit.functions.times import minus_days, ts_literal, utc_date
 from tarpit.sources import sinks
-from tarpit.sources.tables import LOG_SCHEMA_DDL, spread
+from tarpit.sources.tables import LOG_SCHEMA_DDL
 
 ARRIVAL = ("source_file", "byte_offset")
 STREAM_ORDER = ("batch_id", "source_file", "byte_offset")
@@ -121,7 +121,7 @@ class IngestBatch:
         # The normalized batch feeds the archive insert and the buffer; it is
         # kept for the duration of this call only.
         events = (
-            normalize_events(spread(batch), carry=ARRIVAL, keep_raw_ip=True)
+            normalize_events(batch, carry=ARRIVAL, keep_raw_ip=True)
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
             .persist()
         )
