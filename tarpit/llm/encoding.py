@@ -1,7 +1,7 @@
-"""Token ids of whole texts, with each distinct word encoded once per task.
+"""Token ids of whole texts, with each distinct word encoded once per worker process.
 
-The tokenizer splits text before white space, so a text's ids are those of its
-words (each with the white space before it) in a row. Words repeat far more
+The tokenizers used here split text before white space and after letters, so a
+text's ids are those of its words (each with the white space before it) in a row. Words repeat far more
 often than not, and a remembered word costs a lookup. Texts with white space
 other than the ASCII kinds go to the tokenizer whole.
 """
@@ -10,10 +10,16 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
-WORD = re.compile(r"[ \t\n\r\x0b\x0c]*[^ \t\n\r\x0b\x0c]+|[ \t\n\r\x0b\x0c]+")
+# Latin letters, without U+0130: its lower case ends in a mark that is no letter.
+_LETTER = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+# White space with the letters after it, where something plain follows; else all up to the next white space.
+WORD = re.compile(
+    rf"[ \t\n\r\x0b\x0c]*+[{_LETTER}]++(?=[\x00-\x7f]|\Z)|[ \t\n\r\x0b\x0c]*[^ \t\n\r\x0b\x0c]+|[ \t\n\r\x0b\x0c]+"
+)
 OTHER_WHITE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
 # Characters of the words that are remembered; beyond that the memory starts afresh.
 REMEMBERED_CHARS = 6_000_000
@@ -48,6 +54,12 @@ class TextEncoder:
         ]
 
 
+@lru_cache(maxsize=2)
+def text_encoder(specification: str) -> TextEncoder:
+    """The encoder of this process, which keeps its words from one task to the next."""
+    return TextEncoder(specification)
+
+
 def specification(name: str, folder: str | None = None) -> str:
     """The JSON text of a tokenizer file, by default from $TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:

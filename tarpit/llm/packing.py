@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarpit.llm.columns import number_within
-from tarpit.llm.encoding import TextEncoder, specification
+from tarpit.llm.encoding import specification, text_encoder
 
 SEQUENCE = 2048
 END_ID = 0
@@ -39,7 +39,7 @@ def pieces_of(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end_id: int
     end = end_id.to_bytes(4, "little")
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(shared.value)
+        encoder = text_encoder(shared.value)
         for frame in frames:
             for at in range(0, len(frame), _ROWS):
                 part = frame.iloc[at : at + _ROWS]

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarpit.llm.encoding import TextEncoder
+from tarpit.llm.encoding import text_encoder
 from tarpit.llm.range_coder import decode_ids, encode_ids
 
 END_ID = 2
@@ -31,7 +31,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     end = end_id.to_bytes(4, "little")
 
     def segments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, number = TextEncoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, number = text_encoder(shared.value), TaskContext.get().partitionId(), 0
         names, texts = [], []
 
         def closed() -> pd.DataFrame:
