@@ -46,16 +46,16 @@ def fingerprint(text: bytes | None, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """doc_id and fingerprint (signed long) of every row."""
+    """doc_id, text_hash and fingerprint (signed long) of every row."""
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             frame["fingerprint"] = [fingerprint(t, shingle) for t in frame["text"]]
-            yield frame[["doc_id", "fingerprint"]]
+            yield frame[["doc_id", "text_hash", "fingerprint"]]
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return rows.mapInPandas(hashed, f"doc_id {kind}, fingerprint bigint")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
+    return rows.mapInPandas(hashed, f"doc_id {kind}, text_hash bigint, fingerprint bigint")
 
 
 def covering_masks(depth: int = 0) -> list[int]:
@@ -147,6 +147,15 @@ def connected(links: DataFrame) -> DataFrame:
         edges = smaller.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct().checkpoint()
 
 
+def _with_component(docs: DataFrame, shingle: int) -> DataFrame:
+    """doc_id, text_hash, fingerprint and component_id of every row."""
+    prints = fingerprints(docs, shingle).checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("id")).checkpoint()
+    roots = connected(near_links(distinct.where("id is not null")))
+    named = distinct.join(roots, "id", "left").select("fingerprint", F.coalesce("root", "id").alias("component_id"))
+    return prints.join(named, "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """doc_id, fingerprint (hex) and component_id of every row.
 
@@ -154,16 +163,23 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     bits. Texts without words (null, empty) share fingerprint zero. A row
     without a doc_id is in a component but never names one.
     """
-    prints = fingerprints(docs, shingle).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("id")).checkpoint()
-    roots = connected(near_links(distinct.where("id is not null")))
-    named = distinct.join(roots, "id", "left").select(F.col("fingerprint"), F.coalesce("root", "id").alias("component_id"))
-    return prints.join(named, "fingerprint").select(
+    return _with_component(docs, shingle).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """The documents, all columns kept, whose doc_id names their group; rows without a doc_id go."""
-    kept = near_duplicate_groups(docs, shingle).where("doc_id = component_id").select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(kept, docs["doc_id"] == F.col("__id"), "left_semi")
+    """One document of each group, all columns kept: the one whose doc_id names the group.
+
+    Of rows repeated under that doc_id one of each fingerprint stays, so texts
+    that merely share a doc_id are not lost. Where no row of a fingerprint has
+    a doc_id, one of them stays as well.
+    """
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("__id")
+    kept = (
+        _with_component(docs, shingle).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .groupBy(name, "fingerprint").agg(F.min("text_hash").alias("__hash"))
+    )
+    row = ["__id", "__hash"]
+    marked = docs.select("*", name, F.xxhash64("text").alias("__hash"))
+    return marked.join(kept, row, "left_semi").dropDuplicates(row).select(*docs.columns)

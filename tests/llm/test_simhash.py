@@ -73,3 +73,10 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == df.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
     assert simhash.one_of_each_group(documents(spark, [])).count() == 0
+
+
+def test_repeated_rows_and_rows_without_id_leave_one_each(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (1, "quite another text here"), (None, "A b c d"), (None, "only here, no id"), (None, "only here, no id"), (2, None), (3, "")]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    left = sorted((r.doc_id or 0, r.text or "") for r in kept.collect())
+    assert left == [(0, "only here, no id"), (1, "a b c d"), (1, "quite another text here"), (2, "")]
