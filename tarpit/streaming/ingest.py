@@ -79,6 +79,17 @@ def _snapshots(spark: SparkSession, folder: str) -> list[int]:
     return sorted(ids)
 
 
+def _not_stored(keys: DataFrame, path: str, part: str, batch_id: int) -> DataFrame:
+    """The keys that no earlier batch stored; only the partitions that the keys fall in are read."""
+    spark = keys.sparkSession
+    if not _exists(spark, path):
+        return keys
+    # A batch's days or the fixed number of buckets; as literals they prune partitions.
+    touched = [r[0] for r in keys.select(part).distinct().collect()]
+    stored = spark.read.parquet(path).filter((F.col("batch_id") < batch_id) & F.col(part).isin(touched))
+    return keys.join(stored, keys.columns, "left_anti")
+
+
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame | None:
     ids = _snapshots(spark, folder)
     if not ids:
@@ -181,15 +192,7 @@ class IngestBatch:
             .select(F.col("event_date").alias("day"), "eventid", "session")
             .distinct()
         )
-        if _exists(spark, triples_path):
-            days = triples.select("day").distinct()
-            stored = (
-                spark.read.parquet(triples_path)
-                .filter(F.col("batch_id") < batch_id)
-                .join(F.broadcast(days), "day", "left_semi")
-                .select("day", "eventid", "session")
-            )
-            triples = triples.join(stored, ["day", "eventid", "session"], "left_anti")
+        triples = _not_stored(triples, triples_path, "day", batch_id)
         (
             triples.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
@@ -220,15 +223,7 @@ class IngestBatch:
             fresh.filter(F.col("session").isNotNull()).select("src_ip", "session").distinct()
             .withColumn("bucket", bucket)
         )
-        if _exists(spark, pairs_path):
-            touched = pairs.select("bucket").distinct()
-            stored = (
-                spark.read.parquet(pairs_path)
-                .filter(F.col("batch_id") < batch_id)
-                .join(F.broadcast(touched), "bucket", "left_semi")
-                .select("bucket", "src_ip", "session")
-            )
-            pairs = pairs.join(stored, ["bucket", "src_ip", "session"], "left_anti")
+        pairs = _not_stored(pairs, pairs_path, "bucket", batch_id)
         (
             pairs.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")

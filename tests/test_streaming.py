@@ -71,3 +71,14 @@ def test_stream_buffer_and_state_equal_batch(spark, sf001):
     geo = inputs.geo_lookup(spark, sf001)
     with_geo = sources.join(geo, "src_ip", "left_semi").count()
     assert state.filter("has_geo").count() == with_geo
+
+
+def test_key_tables_are_read_for_the_keys_partitions_only(spark, tmp_path, capsys):
+    rows = [(0, "x", "s1", 1), (1, "y", "s1", 1), (2, "z", "s1", 2)]
+    schema = "bucket int, src_ip string, session string"
+    spark.createDataFrame(rows, schema + ", batch_id long").write.partitionBy("bucket", "batch_id").parquet(f"{tmp_path}/keys")
+    fresh = SI._not_stored(spark.createDataFrame([(1, "y", "s1"), (1, "y", "s2"), (2, "z", "s1")], schema), f"{tmp_path}/keys", "bucket", 2)
+    assert {tuple(r) for r in fresh.collect()} == {(1, "y", "s2"), (2, "z", "s1")}  # batch 2 is being repeated
+    fresh.explain("formatted")
+    scan = next(x for x in capsys.readouterr().out.splitlines() if "PartitionFilters" in x)
+    assert "bucket" in scan and ("IN (1,2)" in scan or "IN (2,1)" in scan)
