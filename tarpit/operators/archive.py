@@ -16,7 +16,7 @@ from tarpit.functions.rules import ATTACK_TYPE, IOC_ARRAY
 from tarpit.functions.times import parse_iso, utc_date
 from tarpit.operators.classify import classify
 from tarpit.operators.enrich import GEO_FIELDS, enrich
-from tarpit.operators.normalize import EVENT_COLUMNS, RAW_IP, first_arrival_by_day
+from tarpit.operators.normalize import EVENT_COLUMNS, first_arrival_by_day
 
 ARCHIVE_COLUMNS = EVENT_COLUMNS + [
     "geo_country",
@@ -46,18 +46,6 @@ PAGE_DEFAULT = 100
 PAGE_MAX = 1000
 
 
-def enrich_rows(
-    events: DataFrame, geo: DataFrame, reputation: DataFrame, backfill_cloud: DataFrame | None = None
-) -> DataFrame:
-    """Lookup joins on the raw address (geo, reputation, optional backfill cloud label)."""
-    out = enrich(events, geo, reputation)
-    if backfill_cloud is not None:
-        bc = backfill_cloud.select(F.col("src_ip").alias("__bip"), "backfill_cloud")
-        out = out.join(bc, out[RAW_IP] == bc["__bip"], "left").drop("__bip")
-        out = out.withColumn("geo_cloud", F.col("backfill_cloud")).drop("backfill_cloud")
-    return out
-
-
 def enrich_and_classify(
     events: DataFrame,
     geo: DataFrame,
@@ -66,7 +54,7 @@ def enrich_and_classify(
     backfill_cloud: DataFrame | None = None,
 ) -> DataFrame:
     """Normalized events (with raw_ip) -> archive-shaped rows plus their carry columns."""
-    return classify(enrich_rows(events, geo, reputation, backfill_cloud), profile)
+    return classify(enrich(events, geo, reputation, backfill_cloud), profile)
 
 
 def build_archive(
@@ -80,14 +68,14 @@ def build_archive(
     """Batch archive: first arrival per id, enriched on the raw address, classified.
 
     ``normalized`` comes from normalize_events(..., keep_raw_ip=True) and
-    carries the ``order`` columns. The lookup joins run first (shuffling on
+    carries the ``order`` columns. The lookup join runs first (shuffling on
     the raw address when the lookups are too large to broadcast), then the
     first-arrival aggregate range-partitions on (event_date, id), so the
     result leaves each task with a narrow run of days for the
     date-partitioned write. Equal to what the streaming ingest stores after
     consuming the same rows.
     """
-    enriched = enrich_rows(normalized, geo, reputation, backfill_cloud)
+    enriched = enrich(normalized, geo, reputation, backfill_cloud)
     first = first_arrival_by_day(enriched, order)
     return classify(first, profile).select(*ARCHIVE_COLUMNS)
 

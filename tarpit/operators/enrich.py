@@ -209,22 +209,30 @@ def latest_primary_hosting(responses: DataFrame, as_of: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def enrich(events: DataFrame, geo: DataFrame, reputation: DataFrame, ip_col: str = RAW_IP) -> DataFrame:
-    """Left-join geo and reputation lookups on the raw address; a miss keeps the event.
+def address_entries(geo: DataFrame, reputation: DataFrame, hosting: DataFrame | None = None) -> DataFrame:
+    """One row per address any lookup knows: geo_country .. geo_cloud, abuse_score and abuse_reports.
 
-    Adds geo_country .. geo_cloud, abuse_score and abuse_reports.
+    With ``hosting`` (latest_primary_hosting rows) geo_cloud comes from there alone.
     """
-    g = geo.select(
-        F.col("src_ip").alias("__gip"), *[F.col(c).alias("geo_" + c) for c in GEO_FIELDS]
-    )
-    r = reputation.select(
-        F.col("src_ip").alias("__rip"),
-        F.col("score").alias("abuse_score"),
-        F.col("reports").alias("abuse_reports"),
-    )
-    out = events.join(g, events[ip_col] == g["__gip"], "left").drop("__gip")
-    out = out.join(r, out[ip_col] == r["__rip"], "left").drop("__rip")
-    return out
+    g = geo.select("src_ip", *[F.col(c).alias("geo_" + c) for c in GEO_FIELDS])
+    r = reputation.select("src_ip", F.col("score").alias("abuse_score"), F.col("reports").alias("abuse_reports"))
+    entries = g.join(r, "src_ip", "full")
+    if hosting is not None:
+        entries = entries.drop("geo_cloud").join(hosting.withColumnRenamed("backfill_cloud", "geo_cloud"), "src_ip", "full")
+    return entries.select("src_ip", *["geo_" + c for c in GEO_FIELDS], "abuse_score", "abuse_reports")
+
+
+def enrich(
+    events: DataFrame, geo: DataFrame, reputation: DataFrame, hosting: DataFrame | None = None, ip_col: str = RAW_IP
+) -> DataFrame:
+    """Add the lookups' fields to each event by its raw address; a miss keeps the event.
+
+    The lookups are merged first, so events move once. No later step needs
+    them grouped by address, which lets adaptive execution split the
+    partition of an address that holds a large share of all rows.
+    """
+    entries = address_entries(geo, reputation, hosting).withColumnRenamed("src_ip", "__ip")
+    return events.join(entries, events[ip_col] == entries["__ip"], "left").drop("__ip")
 
 
 def known_ips(geo_responses: DataFrame, reputation_responses: DataFrame) -> DataFrame:

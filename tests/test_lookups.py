@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from tarpit.operators import enrich as E
 
 AS_OF = "2026-04-27T00:00:00Z"
@@ -28,8 +30,6 @@ def test_city_only_primary_without_fallback_gives_nothing(spark):
 
 
 def test_reputation_ioc_bands(spark):
-    from pyspark.sql import functions as F
-
     from tarpit.functions.rules import reputation_ioc
 
     df = spark.createDataFrame([(s,) for s in (25, 26, 49, 50, 74, 75)], "score int")
@@ -64,3 +64,47 @@ def test_snapshot_file_round_trip(spark, tmp_path):
     (tmp_path / "bad.json").write_text("{not json")
     rows = {r.src_ip: (r.failed, r.country) for r in read_lookup(spark, str(tmp_path)).collect()}
     assert rows == {"1.2.3.4": (False, "NL"), "5.6.7.8": (True, None)}
+
+
+def _lookups(spark):
+    """Made-up entries: one address in each lookup alone, one in both."""
+    geo = spark.createDataFrame(
+        [("1.1.1.1", None, "NL", "Ede", "AS1", "I", None, "aws"), ("2.2.2.2", None, "FR", None, None, None, None, None)], GEO_DDL)
+    reputation = spark.createDataFrame([("2.2.2.2", 80, 7), ("3.3.3.3", 10, 1)], "src_ip string, score int, reports int")
+    return geo, reputation
+
+
+def test_events_get_what_each_lookup_knows(spark):
+    geo, reputation = _lookups(spark)
+    events = spark.createDataFrame([(f"{i}.{i}.{i}.{i}",) for i in (1, 2, 2, 3, 4)] + [(None,)], "raw_ip string")
+    got = E.enrich(events, geo, reputation).select("raw_ip", "geo_country", "geo_cloud", "abuse_score", "abuse_reports")
+    known = [("2.2.2.2", "FR", None, 80, 7)] * 2
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        ("1.1.1.1", "NL", "aws", None, None), *known, ("3.3.3.3", None, None, 10, 1),
+        ("4.4.4.4", None, None, None, None), (None, None, None, None, None)], key=str)
+    hosting = spark.createDataFrame([("2.2.2.2", "hosting"), ("4.4.4.4", "hosting")], "src_ip string, backfill_cloud string")
+    got = E.enrich(events, geo, reputation, hosting).where("geo_cloud is not null").select("raw_ip", "geo_country", "geo_cloud")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [("2.2.2.2", "FR", "hosting")] * 2 + [("4.4.4.4", None, "hosting")], key=str)
+
+
+def test_a_busy_address_is_split_over_tasks(spark):
+    geo, reputation = _lookups(spark)
+    hot = F.when(F.col("id") % 3 == 0, "2.2.2.2").otherwise(F.concat(F.lit("9.9.9."), F.col("id") % 200))
+    events = spark.range(0, 60_000, 1, 8).select(hot.alias("raw_ip"), F.sha2(F.col("id").cast("string"), 256).alias("id"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = E.enrich(events, geo, reputation).repartitionByRange("id")
+        assert joined.where("abuse_score = 80").count() == 20_000
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
