@@ -8,7 +8,6 @@ rerun inserts nothing.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -60,11 +59,11 @@ def ingest_requests_buffer(requests: DataFrame, lookups: Lookups, size: int = 10
 def run_ingest_requests(requests: DataFrame, lookups: Lookups, out: str) -> dict[str, str]:
     """Ingest posted batches: rejects, archive, live buffer and a per-request report.
 
-    Further batches go to the same archive, rejects and report; each run writes
-    the buffer of its own live events.
+    Further batches go to the same archive, rejects and report. Each run writes
+    a new version of the buffer, which starts from the latest one.
     """
     parsed = parse_envelopes(requests)
-    paths = {k: f"{out}/{k}" for k in ("rejects", "archive", "report")} | {"buffer": f"{out}/buffer-{uuid.uuid4().hex[:12]}"}
+    paths = {k: f"{out}/{k}" for k in ("rejects", "archive", "report")}
     parsed.rejects.write.mode("append").parquet(paths["rejects"])
     # Parsed elements feed the archive, the buffer and the report; they are
     # kept for the duration of this run only.
@@ -83,7 +82,7 @@ def run_ingest_requests(requests: DataFrame, lookups: Lookups, out: str) -> dict
     buffer = A.rolling_buffer(
         events.filter(F.col("route") == LIVE_ROUTE), lookups.geo, lookups.reputation, order=REQUEST_ORDER
     )
-    buffer.select("pos", *A.ARCHIVE_COLUMNS).write.mode("errorifexists").parquet(paths["buffer"])
+    paths["buffer"] = sinks.write_buffer(buffer.select("pos", *A.ARCHIVE_COLUMNS), f"{out}/buffer")
     read = elements.groupBy("request_id").agg(F.count(F.lit(1)).alias("events_read"))
     inserted = first.join(fresh.select("id"), "id", "left_semi").groupBy("request_id").agg(
         F.count(F.lit(1)).alias("rows_inserted")

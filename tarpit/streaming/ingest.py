@@ -68,15 +68,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _snapshots(spark: SparkSession, folder: str) -> list[int]:
-    p, fs = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    ids = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch_id="):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    return sinks.versions(spark, folder, "batch_id=")
 
 
 def _not_stored(keys: DataFrame, path: str, part: str, batch_id: int) -> DataFrame:
@@ -103,6 +95,10 @@ class IngestBatch:
     Output layout under ``out``: ``archive`` (partitioned by event_date),
     ``buffer/batch_id=N`` snapshots, and optionally ``daily_counts``
     (partitioned by day) and ``prefixes/batch_id=N`` versions.
+
+    Snapshots, versions and staged rows of the last ``keep_batches`` batches
+    stay; older ones are deleted if this handler wrote them. A restart repeats
+    at most the last batch, which needs the one before it.
     """
 
     def __init__(
@@ -114,7 +110,10 @@ class IngestBatch:
         keep_buffer: bool = True,
         daily_counts: bool = False,
         prefixes: bool = False,
+        keep_batches: int = 10,
     ):
+        if keep_batches < 2:
+            raise ValueError("keep_batches must be at least 2")
         self.out = out
         self.geo = geo
         self.reputation = reputation
@@ -122,6 +121,8 @@ class IngestBatch:
         self.keep_buffer = keep_buffer
         self.daily_counts = daily_counts
         self.prefixes = prefixes
+        self.keep_batches = keep_batches
+        self.written: dict[str, list[int]] = {}  # batch ids this handler wrote, by folder
 
     @property
     def archive_path(self) -> str:
@@ -146,7 +147,7 @@ class IngestBatch:
             if self.daily_counts or self.prefixes:
                 stage = f"{self.out}/inserted/batch_id={batch_id}"
                 if not _exists(spark, f"{stage}/_SUCCESS"):
-                    sinks.new_rows(rows, self.archive_path).write.mode("overwrite").parquet(stage)
+                    self._write_version(sinks.new_rows(rows, self.archive_path), "inserted", batch_id)
                 fresh = spark.read.schema(A.ARCHIVE_SCHEMA_DDL).parquet(stage).select(*A.ARCHIVE_COLUMNS)
                 sinks.append_archive(fresh, self.archive_path)
             else:
@@ -159,9 +160,23 @@ class IngestBatch:
                 self._daily_counts(spark, fresh, batch_id)
             if self.prefixes:
                 self._prefixes(spark, fresh, batch_id)
+            self._retire(spark)
         finally:
             events.unpersist()
 
+    def _write_version(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        """Write a batch's version of a table; a repeated batch replaces its own."""
+        rows.write.mode("overwrite").parquet(f"{self.out}/{name}/batch_id={batch_id}")
+        ids = self.written.setdefault(name, [])
+        if batch_id not in ids:
+            ids.append(batch_id)
+
+    def _retire(self, spark: SparkSession) -> None:
+        for name, ids in self.written.items():
+            while len(ids) > self.keep_batches:
+                p, fs = _fs(spark, f"{self.out}/{name}/batch_id={ids.pop(0)}")
+                fs.delete(p, True)
+
     def _buffer(self, spark: SparkSession, events: DataFrame, batch_id: int) -> None:
         folder = f"{self.out}/buffer"
         earlier = [i for i in _snapshots(spark, folder) if i < batch_id]
@@ -175,7 +190,7 @@ class IngestBatch:
         # The buffer is bounded, so numbering it in one window is cheap.
         last = fresh.orderBy(*[F.col(c).desc() for c in STREAM_ORDER]).limit(self.buffer_size)
         snap = last.withColumn("pos", F.row_number().over(Window.orderBy(*STREAM_ORDER)).cast("long"))
-        snap.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        self._write_version(snap, "buffer", batch_id)
 
     def _daily_counts(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
         """Add the inserted rows to per-(day, event type) counts.
@@ -206,7 +221,7 @@ class IngestBatch:
             .agg(F.count(F.lit(1)).alias("d_events"))
             .join(added.groupBy("day", "eventid").agg(F.count(F.lit(1)).alias("d_sessions")), ["day", "eventid"], "full")
         )
-        self._merge_version(spark, f"{self.out}/daily_counts", batch_id, delta, ["day", "eventid"], {
+        self._merge_version(spark, "daily_counts", batch_id, delta, ["day", "eventid"], {
             "events": "d_events", "sessions": "d_sessions"})
 
     def _prefixes(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
@@ -256,9 +271,10 @@ class IngestBatch:
             (F.coalesce("sessions", F.lit(0)) + F.coalesce("d_sessions", F.lit(0))).alias("sessions"),
             F.least("first_key", "d_key").alias("first_key"),
         ).withColumn("first_sensor", F.col("first_key.sensor"))
-        out.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        self._write_version(out, "prefixes", batch_id)
 
-    def _merge_version(self, spark, folder, batch_id, delta, keys, sums) -> None:
+    def _merge_version(self, spark, name, batch_id, delta, keys, sums) -> None:
+        folder = f"{self.out}/{name}"
         earlier = [i for i in _snapshots(spark, folder) if i < batch_id]
         if earlier:
             prev = spark.read.parquet(f"{folder}/batch_id={earlier[-1]}")
@@ -270,7 +286,7 @@ class IngestBatch:
         out = merged.select(
             *keys, *[(F.coalesce(c, F.lit(0)) + F.coalesce(d, F.lit(0))).alias(c) for c, d in sums.items()]
         )
-        out.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        self._write_version(out, name, batch_id)
 
 
 def prefix_activity(archive: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Archive semantics: first arrival, idempotent inserts, paging, search, fallbacks."""
 
+import os
 import uuid
 
 from pyspark.sql import functions as F
@@ -115,3 +116,6 @@ def test_csv_export_round_trip(spark):
     back = read_csv_export(spark, path, schema)
     want = _A.to_export(archive)
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    heads = [r.value for r in spark.read.text(path).collect() if r.value.startswith("id,ts,")]
+    first = sorted(f for f in os.listdir(path) if f.startswith("part-"))[0]
+    assert len(heads) == 1 and open(f"{path}/{first}").read().startswith("id,ts,event_date")
