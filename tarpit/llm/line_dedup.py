@@ -94,7 +94,10 @@ def without_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs:
     runs = LineRuns(spark, f"{folder}/runs")
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch))
-    shared = runs.totals().where(F.col("docs") >= min_docs)
+    # Totals read back from a table are not grouped by line yet, so adaptive
+    # execution may split the join where very many documents hold one line.
+    runs.totals().where(F.col("docs") >= min_docs).write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
     drops = (
         lines.join(shared, HASH).where(F.col("doc_id") < F.col("last_id"))
         .groupBy(F.col("doc_id").alias("__id")).agg(F.collect_set("h1").alias("__drop"))
@@ -108,7 +111,7 @@ def without_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs:
     return staged.select(
         *[F.coalesce(F.array_join("__kept", "\n"), F.col("text")).alias("text") if c == "text" else F.col(c) for c in own],
         n_lines.cast("long").alias("n_lines"),
-        F.coalesce(n_lines - F.size("__kept"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce(n_lines - F.array_size("__kept"), F.lit(0)).cast("long").alias("n_dropped"),
     )
 
 
