@@ -35,7 +35,7 @@ def _lines(text: Column) -> Column:
 
 
 def hashed_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Distinct (doc_id, h1, h2) of lines whose key is long enough."""
+    """(doc_id, h1, h2) of lines whose key is long enough, once per row."""
     keys = F.array_distinct(F.transform(_lines(F.col("text")), line_key))
     return (
         docs.select("doc_id", F.explode(keys).alias("key"))
@@ -62,7 +62,10 @@ class LineRuns:
 
     def add(self, lines: DataFrame) -> None:
         """Add a batch of hashed lines as a run, and merge the levels that are full."""
-        self._write(lines.groupBy(*HASH).agg(F.count("*").alias("docs"), F.max("doc_id").alias("last_id")), 0)
+        # Rows repeated under one doc_id are one document; each row without a doc_id is its own.
+        rows = F.when(F.col("doc_id").isNull(), F.count("*")).otherwise(1)
+        held = lines.groupBy(*HASH, "doc_id").agg(rows.alias("docs"))
+        self._write(held.groupBy(*HASH).agg(F.sum("docs").alias("docs"), F.max("doc_id").alias("last_id")), 0)
         level = 0
         while len(self.levels[level]) >= self.fanout:
             full, self.levels[level] = self.levels[level], []

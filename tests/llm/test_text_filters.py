@@ -70,6 +70,16 @@ def test_shared_lines_equal_brute_force(spark):
     assert line_dedup.line_report(documents(spark, [])).count() == 0
 
 
+def test_rows_repeated_under_one_id_are_one_document(spark):
+    line = "a line of more than twenty characters"
+    docs = documents(spark, [line] * 3)
+    two = docs.where("doc_id < 2").unionByName(docs.where("doc_id = 0"))
+    assert {r.n_dropped for r in line_dedup.line_report(two).collect()} == {0}
+    nameless = two.where("doc_id = 0").selectExpr("cast(null as bigint) doc_id", "text")
+    found = line_dedup.line_report(docs.where("doc_id < 2").select("doc_id", "text").unionByName(nameless)).collect()
+    assert {(r.doc_id, r.n_dropped) for r in found} == {(0, 1), (1, 0), (None, 0)}
+
+
 def test_runs_are_merged_by_level(spark, tmp_path):
     runs = line_dedup.LineRuns(spark, str(tmp_path), fanout=2)
     for i in range(5):
