@@ -21,10 +21,14 @@ WORD_START = "▁"
 REMEMBERED = 500_000
 
 
+def _bytes(char: str) -> int:
+    return len(char.encode("utf-8", "surrogatepass"))
+
+
 class PieceCounter:
     """Counts greedy longest-match pieces of a word.
 
-    A word that the vocabulary cannot cover counts as one unknown token.
+    A character that no piece covers counts as its UTF-8 bytes, one token each.
     """
 
     def __init__(self, vocabulary: Iterable[str]):
@@ -39,7 +43,7 @@ class PieceCounter:
                     self.next.append({})
                 at = step
             ends.add(at)
-        # fail[v]: where to go on once pops[v] pieces are taken off v's path; -1 if no piece fits.
+        # fail[v]: where to go on once pops[v] tokens are taken off v's path; -1 at the root only.
         self.fail = [-1] * len(self.next)
         self.pops = [0] * len(self.next)
         queue = deque([0])
@@ -55,22 +59,23 @@ class PieceCounter:
                         back = self.fail[back]
                     if back >= 0:
                         self.fail[node], self.pops[node] = self.next[back][char], pops
+                    else:
+                        self.fail[node], self.pops[node] = 0, pops + _bytes(char)
                 queue.append(node)
 
     def count(self, word: str) -> int:
         at = total = 0
         for char in word:
-            while char not in self.next[at]:
+            while at and char not in self.next[at]:
                 total += self.pops[at]
                 at = self.fail[at]
-                if at < 0:
-                    return 1
-            at = self.next[at][char]
+            if char in self.next[at]:
+                at = self.next[at][char]
+            else:
+                total += _bytes(char)
         while at:
             total += self.pops[at]
             at = self.fail[at]
-            if at < 0:
-                return 1
         return total
 
 

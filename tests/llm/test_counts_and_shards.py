@@ -14,9 +14,7 @@ def greedy(word, vocabulary):
     n = 0
     while word:
         size = next((k for k in range(len(word), 0, -1) if word[:k] in vocabulary), 0)
-        if not size:
-            return 1
-        word, n = word[size:], n + 1
+        word, n = word[size or 1 :], n + (1 if size else len(word[0].encode()))
     return n
 
 
@@ -30,6 +28,11 @@ def test_automaton_counts_as_greedy_matching_does():
             assert counter.count(word) == greedy(word, vocabulary), (word, vocabulary)
 
 
+def test_uncovered_characters_count_as_bytes():
+    counter = PieceCounter(["▁", "ab", "abcd", "x"])
+    assert [counter.count(w) for w in ("▁ab", "▁é", "▁ab😀ab", "abcx", "日本語", "")] == [2, 3, 7, 3, 9, 0]
+
+
 def test_counts_of_whole_documents(spark):
     vocabulary = set(sentencepiece_vocabulary())
     texts = odd_texts()
