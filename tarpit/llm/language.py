@@ -45,12 +45,14 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE, rows: int = TRAININ
     """The ``size`` most frequent n-grams of each language, from about ``rows`` documents of each.
 
     Rows with a null text or lang are passed over. Documents are drawn by a
-    hash of their text, so the same table gives the same profiles.
+    hash of their text, so the same table gives the same profiles; copies of a
+    text count once.
     """
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
-    share = known.groupBy("lang").agg((F.lit(float(rows)) / F.count("*")).alias("share"))  # one row per language
+    texts = known.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    share = texts.groupBy("lang").agg((F.lit(float(rows)) / F.count("*")).alias("share"))  # one row per language
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    drawn = known.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("text", "lang")
+    drawn = known.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("text", "lang").distinct()
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

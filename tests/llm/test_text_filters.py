@@ -88,6 +88,11 @@ def test_runs_are_merged_by_level(spark, tmp_path):
     assert {(r.h1, r.docs, r.last_id) for r in runs.totals().collect() if r.h2 == 7} == {(7, 5, 4)}
 
 
+def test_copies_of_a_text_count_once_in_a_profile(spark):
+    df = documents(spark, ["aaa bbb"] + ["zz"] * 50 + ["aaa bb"])
+    assert language.learn_profiles(df, rows=52)["en"][:2] == [ord("a"), ord("b")]
+
+
 def test_profiles_tell_languages_apart(spark):
     rng = random.Random(9)
     langs = [rng.choice(["en", "de"]) for _ in range(400)]
