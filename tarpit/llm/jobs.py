@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarpit.llm import decontamination, language, line_dedup, neighbours, packing, passages, sharding, simhash, token_files
+from tarpit.llm import bpe, decontamination, language, lexical, line_dedup, neighbours, packing, passages, sharding, simhash, token_files
 from tarpit.llm import token_counts as pieces
 from tarpit.llm.encoding import specification
 from tarpit.session import run_folder
@@ -62,3 +62,19 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents repeat from earlier ones."""
     return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded and decoded: number of tokens, and digests of the ids and of the decoded text."""
+    file = specification("word_bpe_49k.json")
+    texts = bpe.decode_texts(bpe.encode_texts(read_table(spark, folder, "documents"), file), file)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return texts.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by their terms."""
+    return lexical.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
