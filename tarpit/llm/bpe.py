@@ -79,7 +79,10 @@ class Encoder:
         self.special_text = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
         # Where white space leaves no trace, texts can be taken apart at it and their words remembered.
         self.white_is_dropped = self._pieces("a b") == self._pieces("a") + self._pieces("b")
-        self.known: dict[str, bytes] = {}
+        self.plain_is_lowered = self._pieces("Ab") == ["ab"]
+        self.packed = {i: i.to_bytes(4, "little") for i in [*self.vocabulary.values(), *self.special.values()]}
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         self.chars = 0
 
     def _pieces(self, text: str) -> list[str]:
@@ -116,32 +119,39 @@ class Encoder:
                 first += self.sizes[token]
                 yield token
 
-    def _remembered(self, text: str, split: bool) -> bytes:
-        """Little-endian unsigned 32-bit ids of a word, which is split into pieces, or of one piece."""
-        ids = self.known.get(text)
-        if ids is None:
-            pieces = self._pieces(text) if split else [text]
-            ids = np.array([t for piece in pieces for t in self.tokens(piece)], "<u4").tobytes()
-            if len(text) < self.window:
-                if self.chars > REMEMBERED_CHARS:
-                    self.known, self.chars = {}, 0
-                self.known[text] = ids
-                self.chars += len(text)
+    def _keep(self, known: dict[str, bytes], text: str, ids: bytes) -> bytes:
+        if len(text) < self.window:
+            if self.chars > REMEMBERED_CHARS:
+                self.words.clear()
+                self.pieces.clear()
+                self.chars = 0
+            known[text] = ids
+            self.chars += len(text)
         return ids
 
+    def _piece(self, piece: str) -> bytes:
+        """Ids of one piece as little-endian unsigned 32-bit integers, remembered by its text."""
+        ids = self.pieces.get(piece)
+        return self._keep(self.pieces, piece, b"".join(map(self.packed.__getitem__, self.tokens(piece)))) if ids is None else ids
+
+    def _word(self, word: str) -> bytes:
+        """Ids of what stands between white space; words of plain letters need no splitting."""
+        if self.plain_is_lowered and word.isascii() and word.isalpha():
+            return self._piece(word.lower())
+        ids = self.words.get(word)
+        return self._keep(self.words, word, b"".join(map(self._piece, self._pieces(word)))) if ids is None else ids
+
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids; a special token's own text becomes its id."""
         parts = self.special_text.split(text) if self.special_text else [text]
         out = []
         for part in parts:
             if part in self.special:
-                out.append(self.special[part].to_bytes(4, "little"))
+                out.append(self.packed[self.special[part]])
             elif self.white_is_dropped and not _SEPARATORS.search(part):
-                out.extend(self._remembered(word, True) for word in part.split())
-            elif self.white_is_dropped:
-                out.append(self._remembered(part, True))
+                out.extend(map(self._word, part.split()))
             else:
-                out.extend(self._remembered(piece, False) for piece in self._pieces(part))
+                out.extend(map(self._piece, self._pieces(part)))
         return b"".join(out)
 
 
