@@ -164,13 +164,17 @@ def build_geo_lookup(
     return resolve_geo(p, f)
 
 
+def is_usable(record: Column) -> Column:
+    """True for a primary location record with a country, AS or ISP; one with only a city is not used."""
+    return _nonempty(record["country"]) | _nonempty(record["asn"]) | _nonempty(record["isp"])
+
+
 def resolve_geo(primary: DataFrame, fallback: DataFrame) -> DataFrame:
     """Per address, the primary record when it has a country, AS or ISP, else the whole fallback record.
 
     A primary with only a city and no fallback gives no row.
     """
-    usable = _nonempty(F.col("country")) | _nonempty(F.col("asn")) | _nonempty(F.col("isp"))
-    p_ok = primary.filter(usable).withColumn("source", F.lit("primary"))
+    p_ok = primary.filter(is_usable(F.struct("country", "asn", "isp"))).withColumn("source", F.lit("primary"))
     f_only = fallback.join(p_ok.select("src_ip"), "src_ip", "left_anti").withColumn("source", F.lit("fallback"))
     out = p_ok.unionByName(f_only)
     return out.select("src_ip", *GEO_FIELDS, "fetched_at", "source")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tarpit import DEFAULT_AS_OF
 from tarpit.operators import archive as A
+from tarpit.operators import asof
 from tarpit.operators import campaigns as C
 from tarpit.operators import classify as K
 from tarpit.operators import enrich as E
@@ -175,6 +176,21 @@ def enrich_events(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
     return I.archive(spark, folder, as_of).select("id", *["geo_" + g for g in E.GEO_FIELDS], "abuse_score")
 
 
+def enrich_at_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event with the location and reputation that its source had at the time, not those known today."""
+    timeline = asof.address_timeline(
+        E.geo_from_primary(read_table(spark, folder, "geo_responses")),
+        E.geo_from_fallback(read_table(spark, folder, "geo_fallback_responses")),
+        E.reputation_from_responses(read_table(spark, folder, "reputation_responses")),
+    )
+    # The join needs three columns only, so little is moved.
+    events = I.normalized(spark, folder, keep_raw_ip=True).select("id", "ts", N.RAW_IP, *A.ARRIVAL)
+    first = N.first_arrival(events, A.ARRIVAL).select("id", "ts", N.RAW_IP)
+    return asof.join_as_of(first, timeline).select(
+        "id", "ts", *["geo_" + g for g in E.GEO_FIELDS], "geo_fetched_at", "abuse_score", "rep_fetched_at"
+    )
+
+
 def known_ips(spark: SparkSession, folder: str) -> DataFrame:
     return E.known_ips(read_table(spark, folder, "geo_responses"), read_table(spark, folder, "reputation_responses"))
 
