@@ -34,6 +34,7 @@ from tarpit.operators.enrich import GEO_TTL_DAYS, REPUTATION_TTL_DAYS
 from tarpit.operators.normalize import distinct_sources, first_arrival_by_day, normalize_events
 from tarpit.functions.times import minus_days, ts_literal, utc_date
 from tarpit.sources import sinks
+from tarpit.sources.compaction import MAX_ROWS, compact, read_live
 from tarpit.sources.tables import LOG_SCHEMA_DDL
 
 ARRIVAL = ("source_file", "byte_offset")
@@ -62,7 +63,7 @@ def read_log_stream(spark: SparkSession, path: str, files_per_trigger: int | Non
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return fs.exists(p)
 
@@ -71,14 +72,43 @@ def _snapshots(spark: SparkSession, folder: str) -> list[int]:
     return sinks.versions(spark, folder, "batch_id=")
 
 
+# Tables of keys that earlier batches have seen, by name: their columns and the one that merged files are kept by.
+KEY_TABLES = {
+    "daily_sessions": ("eventid STRING, session STRING, day DATE, batch_id BIGINT", "day"),
+    "prefix_sessions": ("src_ip STRING, session STRING, bucket INT, batch_id BIGINT", "bucket"),
+}
+
+
+def compact_key_tables(spark: SparkSession, out: str, tables: dict[str, tuple[str, str]], max_rows: int = MAX_ROWS) -> None:
+    """Merge the small files of tables that every batch adds to.
+
+    The newest batch's rows are left alone, since a restart may write them again.
+    """
+    for name, (schema, part) in tables.items():
+        path = f"{out}/{name}"
+        if table_exists(spark, path):
+            newest = spark.read.schema(schema).parquet(path).agg(F.max("batch_id")).first()[0]
+            compact(spark, path, schema, part, max_rows, settled=F.col("batch_id") < F.lit(newest))
+
+
+def compact_tables(spark: SparkSession, out: str, max_rows: int = MAX_ROWS) -> DataFrame:
+    """Merge the small files of an ingest's archive and key tables; may run beside the ingest.
+
+    Returns the archive's days with their rows, files_before and files_after.
+    """
+    compact_key_tables(spark, out, KEY_TABLES, max_rows)
+    return compact(spark, f"{out}/archive", A.ARCHIVE_SCHEMA_DDL, "event_date", max_rows)
+
+
 def _not_stored(keys: DataFrame, path: str, part: str, batch_id: int) -> DataFrame:
     """The keys that no earlier batch stored; only the partitions that the keys fall in are read."""
     spark = keys.sparkSession
-    if not _exists(spark, path):
+    if not table_exists(spark, path):
         return keys
     # A batch's days or the fixed number of buckets; as literals they prune partitions.
     touched = [r[0] for r in keys.select(part).distinct().collect()]
-    stored = spark.read.parquet(path).filter((F.col("batch_id") < batch_id) & F.col(part).isin(touched))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in keys.schema) + ", batch_id BIGINT"
+    stored = read_live(spark, path, schema).filter((F.col("batch_id") < batch_id) & F.col(part).isin(touched))
     return keys.join(stored, keys.columns, "left_anti")
 
 
@@ -146,7 +176,7 @@ class IngestBatch:
             # see the same rows; the append itself skips ids already stored.
             if self.daily_counts or self.prefixes:
                 stage = f"{self.out}/inserted/batch_id={batch_id}"
-                if not _exists(spark, f"{stage}/_SUCCESS"):
+                if not table_exists(spark, f"{stage}/_SUCCESS"):
                     self._write_version(sinks.new_rows(rows, self.archive_path), "inserted", batch_id)
                 fresh = spark.read.schema(A.ARCHIVE_SCHEMA_DDL).parquet(stage).select(*A.ARCHIVE_COLUMNS)
                 sinks.append_archive(fresh, self.archive_path)

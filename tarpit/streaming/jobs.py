@@ -15,7 +15,9 @@ from tarpit import DEFAULT_AS_OF
 from tarpit.plans import inputs as I
 from tarpit.session import run_folder
 from tarpit.sources import sinks
+from tarpit.sources.compaction import MAX_ROWS
 from tarpit.sources.tables import table_path
+from tarpit.streaming import breaches
 from tarpit.streaming import ingest as SI
 
 RUN_TO_END = {"availableNow": True}
@@ -51,6 +53,22 @@ def stream_ingest_log(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_
     return sinks.read_archive(spark, handler.archive_path)
 
 
+def compact_archive(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, batches: int = 4, max_rows: int = MAX_ROWS) -> DataFrame:
+    """Ingest the log in several micro-batches, then merge the small files that they leave.
+
+    The log lands as ``batches`` files in arrival order, as collectors deliver
+    it. Returns each day's events and its number of data files before and after.
+    """
+    out = run_folder(spark, "stream-compaction")
+    I.log(spark, folder).repartitionByRange(batches, "source_file").write.parquet(f"{out}/landing")
+    handler = SI.IngestBatch(
+        out, I.geo_lookup(spark, folder, as_of), I.reputation_lookup(spark, folder, as_of), keep_buffer=False
+    )
+    stream = SI.read_log_stream(spark, f"{out}/landing", files_per_trigger=1)
+    SI.start_ingest(stream, handler, f"{out}/_checkpoint", RUN_TO_END).awaitTermination()
+    return SI.compact_tables(spark, out, max_rows).withColumnRenamed("rows", "events")
+
+
 def stream_rolling_buffer(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     out = run_folder(spark, "stream-buffer")
     run_stream_ingest(spark, folder, out, as_of)
@@ -77,6 +95,21 @@ def stream_new_prefixes(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
     return snap.select("src_ip", "first_seen", "last_seen", "events", "sessions", "first_sensor")
 
 
+def stream_breach_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions that showed a critical indicator at or after their first login."""
+    out = run_folder(spark, "stream-breaches")
+    run_breach_alerts(spark, table_path(folder, "honeypot_events"), out)
+    return breaches.current_alerts(spark, out)
+
+
+def run_breach_alerts(
+    spark: SparkSession, log: str, out: str, trigger: dict | None = None, files_per_trigger: int | None = None
+) -> None:
+    """Keep alerts below ``out`` while the log at ``log`` grows; a restart resumes from its checkpoint."""
+    stream = SI.read_log_stream(spark, log, files_per_trigger)
+    SI.start_ingest(stream, breaches.BreachAlertsBatch(out), f"{out}/_checkpoint", trigger or RUN_TO_END).awaitTermination()
+
+
 def stream_lookup_state(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     out = run_folder(spark, "stream-lookups")
     handler = SI.LookupStateBatch(
@@ -88,7 +121,10 @@ def stream_lookup_state(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
 
 
 __all__ = [
+    "compact_archive",
+    "run_breach_alerts",
     "run_stream_ingest",
+    "stream_breach_alerts",
     "stream_daily_counts",
     "stream_ingest_log",
     "stream_lookup_state",
