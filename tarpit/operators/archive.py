@@ -17,6 +17,7 @@ from tarpit.functions.times import parse_iso, utc_date
 from tarpit.operators.classify import classify
 from tarpit.operators.enrich import GEO_FIELDS, enrich
 from tarpit.operators.normalize import EVENT_COLUMNS, first_arrival_by_day
+from tarpit.operators.ordering import number_within_groups
 
 ARCHIVE_COLUMNS = EVENT_COLUMNS + [
     "geo_country",
@@ -51,10 +52,9 @@ def enrich_and_classify(
     geo: DataFrame,
     reputation: DataFrame,
     profile: str = "live",
-    backfill_cloud: DataFrame | None = None,
 ) -> DataFrame:
     """Normalized events (with raw_ip) -> archive-shaped rows plus their carry columns."""
-    return classify(enrich(events, geo, reputation, backfill_cloud), profile)
+    return classify(enrich(events, geo, reputation), profile)
 
 
 def build_archive(
@@ -63,7 +63,6 @@ def build_archive(
     reputation: DataFrame,
     order: tuple[str, ...] = ARRIVAL,
     profile: str = "live",
-    backfill_cloud: DataFrame | None = None,
 ) -> DataFrame:
     """Batch archive: first arrival per id, enriched on the raw address, classified.
 
@@ -75,7 +74,7 @@ def build_archive(
     date-partitioned write. Equal to what the streaming ingest stores after
     consuming the same rows.
     """
-    enriched = enrich(normalized, geo, reputation, backfill_cloud)
+    enriched = enrich(normalized, geo, reputation)
     first = first_arrival_by_day(enriched, order)
     return classify(first, profile).select(*ARCHIVE_COLUMNS)
 
@@ -176,6 +175,22 @@ def archive_page(events: DataFrame, limit: int | None = PAGE_DEFAULT, **filters)
     return out.orderBy(F.col("ts").desc(), F.col("id").desc())
 
 
+def archive_pages(events: DataFrame, limit: int | None = PAGE_DEFAULT, **filters) -> DataFrame:
+    """All matching rows, newest first, cut into pages: id, ts, page, pos and the cursor (next_ts, next_id).
+
+    The next page starts after that cursor by (ts, id), both descending, so
+    events of the same time are neither skipped nor repeated. The last page has
+    no cursor if it is short. Rows are numbered in range slices, not in one task.
+    """
+    n = page_size(limit)
+    rows = filter_archive(events, **filters).select("id", "ts", F.lit(0).alias("__all"))
+    numbered = number_within_groups(rows, "__all", [F.col("ts").desc(), F.col("id").desc()], "__n").select(
+        "id", "ts", (F.floor((F.col("__n") - 1) / n) + 1).alias("page"), ((F.col("__n") - 1) % n + 1).cast("int").alias("pos")
+    )
+    cursors = numbered.filter(F.col("pos") == n).select("page", F.col("ts").alias("next_ts"), F.col("id").alias("next_id"))
+    return numbered.join(cursors, "page", "left").select("id", "ts", "page", "pos", "next_ts", "next_id")
+
+
 def archive_meta(events: DataFrame, **filters) -> DataFrame:
     """Filtered row count with the time bounds of the whole archive, in one pass."""
     cond = _filter_condition(events, **filters)

@@ -46,8 +46,11 @@ def cloud_providers(geo_responses: DataFrame) -> DataFrame:
     )
 
 
-def geo_from_primary(responses: DataFrame) -> DataFrame:
-    """Successful primary responses as lookup records; empty reverse DNS -> NULL."""
+def geo_from_primary(responses: DataFrame, keep_hosting: bool = False) -> DataFrame:
+    """Successful primary responses as lookup records; empty reverse DNS -> NULL.
+
+    ``keep_hosting`` adds the provider's flag for hosting networks.
+    """
     return responses.filter(F.col("status") == "success").select(
         "src_ip",
         "fetched_at",
@@ -57,6 +60,7 @@ def geo_from_primary(responses: DataFrame) -> DataFrame:
         "isp",
         F.nullif(F.col("reverse"), F.lit("")).alias("rdns"),
         detect_cloud(F.col("as"), F.col("isp")).alias("cloud"),
+        *(["hosting"] if keep_hosting else []),
     )
 
 
@@ -155,11 +159,12 @@ def build_geo_lookup(
     ``primary`` and ``fallback`` are lookup records (geo_from_primary and
     geo_from_fallback rows). The held primary wins when it is unexpired and
     has a country, AS or ISP; otherwise the whole unexpired fallback record;
-    otherwise the address has no row.
+    otherwise the address has no row. The primary records' hosting flag is kept
+    if they have one; fallback records have null there.
     """
     at = ts_literal(as_of)
     cols = ["src_ip", "fetched_at", *GEO_FIELDS]
-    p = held_entries(primary.select(*cols), at, ttl_days).filter("held_age_ok").drop("held_age_ok")
+    p = held_entries(primary.select(*cols, *[c for c in primary.columns if c == "hosting"]), at, ttl_days).filter("held_age_ok").drop("held_age_ok")
     f = held_entries(fallback.select(*cols), at, ttl_days).filter("held_age_ok").drop("held_age_ok")
     return resolve_geo(p, f)
 
@@ -176,8 +181,17 @@ def resolve_geo(primary: DataFrame, fallback: DataFrame) -> DataFrame:
     """
     p_ok = primary.filter(is_usable(F.struct("country", "asn", "isp"))).withColumn("source", F.lit("primary"))
     f_only = fallback.join(p_ok.select("src_ip"), "src_ip", "left_anti").withColumn("source", F.lit("fallback"))
-    out = p_ok.unionByName(f_only)
-    return out.select("src_ip", *GEO_FIELDS, "fetched_at", "source")
+    out = p_ok.unionByName(f_only, allowMissingColumns=True)
+    return out.select("src_ip", *GEO_FIELDS, "fetched_at", "source", *[c for c in primary.columns if c == "hosting"])
+
+
+def with_hosting_label(lookup: DataFrame) -> DataFrame:
+    """The geolocation lookup as historical backfills use it: cloud is 'hosting' or null.
+
+    Only a primary entry in force says so; every column of an address thus comes from one record.
+    """
+    flagged = (F.col("source") == "primary") & F.col("hosting")
+    return lookup.withColumn("cloud", F.when(flagged, F.lit("hosting"))).drop("hosting")
 
 
 def build_reputation_lookup(entries: DataFrame, as_of: str, ttl_days: int = REPUTATION_TTL_DAYS) -> DataFrame:
@@ -199,43 +213,27 @@ def refresh_lookup(lookup: DataFrame, fetched: DataFrame, as_of: str, ttl_days:
     return live.unionByName(new.select(*live.columns))
 
 
-def latest_primary_hosting(responses: DataFrame, as_of: str) -> DataFrame:
-    """Backfill cloud label per address: 'hosting' if its latest success at or before as_of says so."""
-    at = ts_literal(as_of)
-    ok = geo_from_backfill(responses).filter(F.col("fetched_at") <= at)
-    return ok.groupBy("src_ip").agg(
-        F.max_by("cloud", F.struct("fetched_at", F.col("cloud").isNotNull())).alias("backfill_cloud")
-    )
-
-
 # ---------------------------------------------------------------------------
 # Enrichment joins
 # ---------------------------------------------------------------------------
 
 
-def address_entries(geo: DataFrame, reputation: DataFrame, hosting: DataFrame | None = None) -> DataFrame:
-    """One row per address any lookup knows: geo_country .. geo_cloud, abuse_score and abuse_reports.
-
-    With ``hosting`` (latest_primary_hosting rows) geo_cloud comes from there alone.
-    """
+def address_entries(geo: DataFrame, reputation: DataFrame) -> DataFrame:
+    """One row per address any lookup knows: geo_country .. geo_cloud, abuse_score and abuse_reports."""
     g = geo.select("src_ip", *[F.col(c).alias("geo_" + c) for c in GEO_FIELDS])
     r = reputation.select("src_ip", F.col("score").alias("abuse_score"), F.col("reports").alias("abuse_reports"))
     entries = g.join(r, "src_ip", "full")
-    if hosting is not None:
-        entries = entries.drop("geo_cloud").join(hosting.withColumnRenamed("backfill_cloud", "geo_cloud"), "src_ip", "full")
     return entries.select("src_ip", *["geo_" + c for c in GEO_FIELDS], "abuse_score", "abuse_reports")
 
 
-def enrich(
-    events: DataFrame, geo: DataFrame, reputation: DataFrame, hosting: DataFrame | None = None, ip_col: str = RAW_IP
-) -> DataFrame:
+def enrich(events: DataFrame, geo: DataFrame, reputation: DataFrame, ip_col: str = RAW_IP) -> DataFrame:
     """Add the lookups' fields to each event by its raw address; a miss keeps the event.
 
     The lookups are merged first, so events move once. No later step needs
     them grouped by address, which lets adaptive execution split the
     partition of an address that holds a large share of all rows.
     """
-    entries = address_entries(geo, reputation, hosting).withColumnRenamed("src_ip", "__ip")
+    entries = address_entries(geo, reputation).withColumnRenamed("src_ip", "__ip")
     return events.join(entries, events[ip_col] == entries["__ip"], "left").drop("__ip")
 
 

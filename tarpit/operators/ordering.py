@@ -48,7 +48,7 @@ def number_within_groups(
         ),
     ).drop("__size")
     out = local.join(offsets, [group, "__slice"])
-    return out.withColumn(name, (F.col("__offset") + F.col("__local")).cast("int")).drop(
+    return out.withColumn(name, (F.col("__offset") + F.col("__local")).cast("long")).drop(
         "__slice", "__local", "__offset"
     )
 

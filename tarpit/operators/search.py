@@ -16,7 +16,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarpit.operators.archive import archive_page
+from tarpit.operators.archive import archive_page, filter_archive
 
 SEARCH_COLUMNS = ("input", "username", "version")
 PHRASE_CAP = 500
@@ -45,8 +45,11 @@ _ACCENTED, _BASES = _accent_table(range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
 
 
 def fold(text: Column) -> Column:
-    """Lower-case and strip Latin diacritics."""
-    return F.translate(F.lower(text), _ACCENTED, _BASES)
+    """Lower-case and strip Latin diacritics.
+
+    Diacritics go first: the lower case of some letters ends in a mark of its own.
+    """
+    return F.lower(F.translate(text, _ACCENTED, _BASES))
 
 
 def tokens(text: Column) -> Column:
@@ -105,6 +108,12 @@ def search_phrase(events: DataFrame, text: str, cap: int | None = PHRASE_CAP, li
     )
 
 
+def search_every_hit(events: DataFrame, text: str, **filters) -> DataFrame:
+    """Every row that holds the phrase and passes the archive filters, with its rank over the whole archive."""
+    hits = phrase_hits(events, text, cap=None)
+    return filter_archive(events, **filters).join(hits, "id").select("id", "ts", "eventid", "input", "username", "version", "rank")
+
+
 def like_pattern(text: str) -> str:
     """'%' + text + '%' with backslashes escaped; '%' and '_' stay wildcards."""
     return "%" + text.replace("\\", "\\\\") + "%"

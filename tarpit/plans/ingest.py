@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarpit import DEFAULT_AS_OF
+from tarpit.functions.addresses import keep_source
 from tarpit.operators import archive as A
 from tarpit.operators import enrich as E
 from tarpit.operators.normalize import EVENT_COLUMNS, first_arrival, first_arrival_by_day, normalize_events
@@ -126,35 +126,14 @@ def run_import_normalized(requests: DataFrame, out: str) -> dict[str, str]:
 LINE_ORDER = ("n", "source_file", "line_no")
 
 
-def backfill_events(lines: DataFrame, offset: int = 0, max_lines: int = 0) -> DataFrame:
-    """Normalized events of lines ``offset < n <= max_lines`` (0 = no cap), first copy per line."""
-    parsed = parse_log_lines(lines).rows
-    once = parsed.dropDuplicates(["source_file", "line_no"])
-    sel = once.filter(F.col("n") > offset)
-    if max_lines:
-        sel = sel.filter(F.col("n") <= max_lines)
-    return normalize_events(sel, carry=LINE_ORDER, keep_raw_ip=True)
-
-
-def backfill_archive(
-    lines: DataFrame, lookups: Lookups, geo_responses: DataFrame, as_of: str = DEFAULT_AS_OF,
-    offset: int = 0, max_lines: int = 0,
-) -> DataFrame:
-    """Archive rows a backfill of the selected lines stores (backfill rule profile)."""
-    events = backfill_events(lines, offset, max_lines)
-    hosting = E.latest_primary_hosting(geo_responses, as_of)
-    return A.build_archive(
-        events, lookups.geo, lookups.reputation, order=LINE_ORDER, profile="backfill", backfill_cloud=hosting
-    )
-
-
 def run_backfill(
-    lines: DataFrame, lookups: Lookups, geo_responses: DataFrame, out: str, as_of: str = DEFAULT_AS_OF,
-    offset: int | None = None, max_lines: int = 0,
+    lines: DataFrame, lookups: Lookups, out: str, offset: int | None = None, max_lines: int = 0
 ) -> dict[str, object]:
     """Resumable backfill into ``out/archive``; progress is kept in ``out/progress``.
 
-    With ``offset=None`` the run resumes after the last saved offset.
+    Lines ``offset < n <= max_lines`` (0 = no cap) are read, parsed once and
+    classified with the backfill rule profile; ``lookups.geo`` needs the hosting
+    flag. With ``offset=None`` the run resumes after the last saved offset.
     Lines whose addresses have no geo entry are recorded in a worklist
     before enrichment. A rerun over the same lines inserts nothing.
     """
@@ -165,20 +144,19 @@ def run_backfill(
         if sinks._exists(spark, progress):
             last = spark.read.parquet(progress).agg(F.max("offset")).first()[0]
             offset = int(last or 0)
-    parsed = parse_log_lines(lines)
-    chosen = (F.col("n") > offset) & (F.col("n") <= (max_lines or 2**62))
+    parsed = parse_log_lines(lines, offset, max_lines)
     # A line listed twice is skipped once, and a resumed run starts after the lines it has seen.
-    skipped = parsed.rejects.filter(chosen).dropDuplicates(["source_file", "line_no"]).checkpoint()
+    skipped = parsed.rejects.dropDuplicates(["source_file", "line_no"])
     skipped.write.mode("append").parquet(f"{out}/skipped")
-    events = backfill_events(lines, offset, max_lines)
+    once = parsed.rows.dropDuplicates(["source_file", "line_no"])
+    events = normalize_events(once, carry=LINE_ORDER, keep_raw_ip=True)
     sources = events.groupBy(F.col("raw_ip").alias("src_ip")).agg(F.count(F.lit(1)).alias("rows"))
     E.lookup_worklist(sources, lookups.geo).write.mode("append").parquet(f"{out}/worklist")
-    hosting = E.latest_primary_hosting(geo_responses, as_of)
     first = first_arrival_by_day(events, LINE_ORDER)
-    rows = A.enrich_and_classify(first, lookups.geo, lookups.reputation, "backfill", hosting)
+    rows = A.enrich_and_classify(first, E.with_hosting_label(lookups.geo), lookups.reputation, "backfill")
     inserted = sinks.append_archive(rows, f"{out}/archive")
     bad = skipped.agg(F.count(F.lit(1)), F.max("n")).first()
-    reached = parsed.rows.filter(chosen).agg(F.max("n")).first()[0]
+    reached = parsed.rows.agg(F.max("n")).first()[0]
     new_offset = max(offset, int(reached or 0), int(bad[1] or 0))
     spark.createDataFrame([(new_offset, inserted, bad[0])], "offset long, inserted long, skipped long").write.mode("append").parquet(progress)
     return {"archive": f"{out}/archive", "offset": new_offset, "inserted": inserted, "skipped": bad[0]}
@@ -190,25 +168,26 @@ def run_backfill(
 
 
 def ingest_run_report(raw: DataFrame, buffer_size: int = 10_000) -> DataFrame:
-    """Per landed file, processed in file-name order over an empty archive."""
-    lines = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
-    events = normalize_events(raw)
-    kept = events.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("kept"),
-        F.count_if(
-            F.col("id").isNotNull() & (F.col("id") != "") & F.col("eventid").isNotNull() & F.col("ts").isNotNull()
-        ).alias("submitted"),
+    """Per landed file, processed in file-name order over an empty archive.
+
+    Rows are kept if their source address may be stored, and submitted if they
+    also have an event type and a readable time.
+    """
+    lines = raw.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(keep_source(F.col("src_ip"))).alias("kept")
     )
+    events = normalize_events(raw)
+    submitted = events.groupBy("source_file").agg(F.count(F.lit(1)).alias("submitted"))
     firsts = events.groupBy("id").agg(F.min(F.struct("source_file", "byte_offset")).alias("f"))
     inserted = firsts.groupBy(F.col("f.source_file").alias("source_file")).agg(F.count(F.lit(1)).alias("inserted"))
-    per_file = lines.join(kept, "source_file", "left").join(inserted, "source_file", "left").select(
+    per_file = lines.join(submitted, "source_file", "left").join(inserted, "source_file", "left").select(
         "source_file",
         "lines",
-        F.coalesce("kept", F.lit(0)).alias("kept"),
+        "kept",
         F.coalesce("submitted", F.lit(0)).alias("submitted"),
         F.coalesce("inserted", F.lit(0)).alias("inserted"),
     )
-    with_total = running_total(per_file, "source_file", "kept", "__running")
+    with_total = running_total(per_file, "source_file", "submitted", "__running")
     return with_total.select(
         "source_file",
         "lines",
@@ -223,7 +202,6 @@ def ingest_run_report(raw: DataFrame, buffer_size: int = 10_000) -> DataFrame:
 __all__ = [
     "EVENT_COLUMNS",
     "Lookups",
-    "backfill_archive",
     "import_normalized",
     "ingest_requests_archive",
     "ingest_requests_buffer",

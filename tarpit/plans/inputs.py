@@ -37,13 +37,13 @@ def normalized(spark: SparkSession, folder: str, keep_raw_ip: bool = False) -> D
 
 GEO_LOOKUP_DDL = (
     "src_ip STRING, country STRING, city STRING, asn STRING, isp STRING, rdns STRING, cloud STRING, "
-    "fetched_at TIMESTAMP, source STRING"
+    "fetched_at TIMESTAMP, source STRING, hosting BOOLEAN"
 )
 REPUTATION_LOOKUP_DDL = "src_ip STRING, score INT, reports INT, categories ARRAY<INT>, fetched_at TIMESTAMP"
 
 
 def derive_geo_lookup(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    primary = E.geo_from_primary(read_table(spark, folder, "geo_responses"))
+    primary = E.geo_from_primary(read_table(spark, folder, "geo_responses"), keep_hosting=True)
     fallback = E.geo_from_fallback(read_table(spark, folder, "geo_fallback_responses"))
     return E.build_geo_lookup(primary, fallback, as_of)
 
@@ -53,12 +53,12 @@ def derive_reputation_lookup(spark: SparkSession, folder: str, as_of: str = DEFA
     return E.build_reputation_lookup(entries, as_of)
 
 
-def geo_lookup(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The stored geolocation lookup in force at ``as_of``."""
+def geo_lookup(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, keep_hosting: bool = False) -> DataFrame:
+    """The stored geolocation lookup in force at ``as_of``, on request with the hosting flag that backfills use."""
     df = _stored_table(
         spark, folder, as_of, "geo-lookup", lambda: derive_geo_lookup(spark, folder, as_of), None, GEO_LOOKUP_DDL
     )
-    return df.select("src_ip", *E.GEO_FIELDS, "fetched_at", "source")
+    return df.select("src_ip", *E.GEO_FIELDS, "fetched_at", "source", *(["hosting"] if keep_hosting else []))
 
 
 def reputation_lookup(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

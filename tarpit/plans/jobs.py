@@ -22,8 +22,10 @@ from tarpit.operators import asof
 from tarpit.operators import campaigns as C
 from tarpit.operators import classify as K
 from tarpit.operators import enrich as E
+from tarpit.operators import fact_check
 from tarpit.operators import feed as FD
 from tarpit.operators import normalize as N
+from tarpit.operators import novelty
 from tarpit.operators import posts as P
 from tarpit.operators import search as S
 from tarpit.operators import sessions as SS
@@ -31,8 +33,9 @@ from tarpit.operators import stats as ST
 from tarpit.operators import trends as TR
 from tarpit.plans import ingest as IG
 from tarpit.plans import inputs as I
+from tarpit.plans import rebuild
 from tarpit.session import run_folder
-from tarpit.sources import sinks
+from tarpit.sources import lookups, sinks
 from tarpit.sources.parsers import Parsed
 from tarpit.sources.parsers import parse_envelopes as _parse_envelopes
 from tarpit.sources.parsers import parse_log_lines as _parse_log_lines
@@ -195,6 +198,14 @@ def known_ips(spark: SparkSession, folder: str) -> DataFrame:
     return E.known_ips(read_table(spark, folder, "geo_responses"), read_table(spark, folder, "reputation_responses"))
 
 
+def lookup_snapshot(spark: SparkSession, folder: str, earlier: str | None = None) -> DataFrame:
+    """Saves what the providers answered per address, on top of an ``earlier`` snapshot, and returns what was saved."""
+    answers = lookups.first_answers(read_table(spark, folder, "geo_responses"), read_table(spark, folder, "reputation_responses"))
+    path = run_folder(spark, "lookup-snapshot")
+    lookups.write_lookup(lookups.merge_snapshots(lookups.read_snapshot(spark, earlier), answers), path)
+    return spark.read.schema(lookups.SNAPSHOT_DDL).parquet(path)
+
+
 def lookup_worklist(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return E.lookup_worklist(N.distinct_sources(I.log(spark, folder)), I.geo_lookup(spark, folder, as_of))
 
@@ -225,6 +236,10 @@ def archive_page(spark: SparkSession, folder: str, limit: int = 100, **filters)
     return A.archive_page(I.archive(spark, folder), limit, **filters)
 
 
+def archive_pages(spark: SparkSession, folder: str, limit: int = 100, **filters) -> DataFrame:
+    return A.archive_pages(I.archive(spark, folder), limit, **filters)
+
+
 def archive_meta(spark: SparkSession, folder: str, **filters) -> DataFrame:
     return A.archive_meta(I.archive(spark, folder), **filters)
 
@@ -233,6 +248,13 @@ def archive_search_phrase(spark: SparkSession, folder: str, text: str = DEFAULT_
     return S.search_phrase(I.archive(spark, folder), text, limit=limit, **filters)
 
 
+def archive_search_phrase_params(
+    spark: SparkSession, folder: str, text: str = DEFAULT_PHRASE, date_from: str = "2026-02-01", date_to: str = "2026-03-31", has_ioc: bool = True
+) -> DataFrame:
+    """Every event with the phrase in a span of days that carries an indicator, with its relevance."""
+    return S.search_every_hit(I.archive(spark, folder), text, date_from=date_from, date_to=date_to, has_ioc=has_ioc)
+
+
 def archive_search_substring(spark: SparkSession, folder: str, text: str = DEFAULT_SUBSTRING, limit: int = 100, **filters) -> DataFrame:
     return S.search_substring(I.archive(spark, folder), text, limit=limit, **filters)
 
@@ -396,6 +418,11 @@ def post_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return P.post_blocks(P.list_posts(read_table(spark, folder, "posts")))
 
 
+def post_fact_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the sessions that posts cite did what the posts say."""
+    return fact_check.post_fact_check(read_table(spark, folder, "posts"), I.archive(spark, folder))
+
+
 def publish_drafts(spark: SparkSession, folder: str) -> DataFrame:
     """Appends published drafts to a posts table copy and returns the published rows."""
     published, quarantine = P.publish_drafts(read_table(spark, folder, "post_drafts"))
@@ -423,16 +450,29 @@ def import_normalized_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_log_lines(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, offset: int = 0, max_lines: int = 0) -> DataFrame:
-    res = IG.run_backfill(
-        read_table(spark, folder, "log_lines"),
-        _lookups(spark, folder, as_of),
-        read_table(spark, folder, "geo_responses"),
-        run_folder(spark, "backfill"),
-        as_of,
-        offset,
-        max_lines,
-    )
-    return sinks.read_archive(spark, res["archive"])
+    lookups = IG.Lookups(I.geo_lookup(spark, folder, as_of, keep_hosting=True), I.reputation_lookup(spark, folder, as_of))
+    lines = read_table(spark, folder, "log_lines")
+    return sinks.read_archive(spark, IG.run_backfill(lines, lookups, run_folder(spark, "backfill"), offset, max_lines)["archive"])
+
+
+def rebuild_archive(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One archive from all intakes; what they reject stays beside their own archives, with a reason."""
+    path = f"{run_folder(spark, 'archive-rebuilt')}/archive"
+    rebuild.merge_intakes({
+        "log": I.archive(spark, folder, as_of),
+        "request": ingest_requests_batch(spark, folder, as_of),
+        "import": import_normalized_requests(spark, folder),
+        "history": backfill_log_lines(spark, folder, as_of),
+    }, path)
+    return spark.read.schema(rebuild.REBUILT_SCHEMA_DDL).parquet(path).select(*A.ARCHIVE_COLUMNS, "origin")
+
+
+def reclassify_history(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Backfilled events under the live rules, written as a new version of their archive."""
+    path = run_folder(spark, "history-reclassified")
+    sinks.write_version(rebuild.reclassify(backfill_log_lines(spark, folder, as_of)), path, partition_by="event_date")
+    stored = spark.read.schema(f"{A.ARCHIVE_SCHEMA_DDL}, changed BOOLEAN").parquet(path)
+    return stored.select("id", "attack_id", "attack_name", "attack_tactic", "iocs", "changed")
 
 
 def ingest_run_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -476,6 +516,18 @@ def technique_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return TR.technique_weekly_trend(I.archive(spark, folder))
 
 
+def weekly_novelties(spark: SparkSession, folder: str) -> DataFrame:
+    return novelty.weekly_novelties(I.archive(spark, folder))
+
+
+def payload_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    return novelty.payload_hosts(I.archive(spark, folder))
+
+
+def credential_dictionary_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return novelty.credential_overlap(I.archive(spark, folder))
+
+
 def command_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return TR.command_transitions(I.archive(spark, folder))
 

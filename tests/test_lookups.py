@@ -82,10 +82,6 @@ def test_events_get_what_each_lookup_knows(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted([
         ("1.1.1.1", "NL", "aws", None, None), *known, ("3.3.3.3", None, None, 10, 1),
         ("4.4.4.4", None, None, None, None), (None, None, None, None, None)], key=str)
-    hosting = spark.createDataFrame([("2.2.2.2", "hosting"), ("4.4.4.4", "hosting")], "src_ip string, backfill_cloud string")
-    got = E.enrich(events, geo, reputation, hosting).where("geo_cloud is not null").select("raw_ip", "geo_country", "geo_cloud")
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(
-        [("2.2.2.2", "FR", "hosting")] * 2 + [("4.4.4.4", None, "hosting")], key=str)
 
 
 def test_a_busy_address_is_split_over_tasks(spark):

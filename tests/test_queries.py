@@ -108,14 +108,13 @@ def test_backfill_resume_equals_one_run(spark, sf001):
     from tarpit.sources.tables import read_table
 
     lines = read_table(spark, sf001, "log_lines")
-    geo_responses = read_table(spark, sf001, "geo_responses")
-    lookups = IG.Lookups(inputs.geo_lookup(spark, sf001), inputs.reputation_lookup(spark, sf001))
+    lookups = IG.Lookups(inputs.geo_lookup(spark, sf001, keep_hosting=True), inputs.reputation_lookup(spark, sf001))
     root = f"{checkpoint_root(spark)}/backfill-test-{uuid.uuid4().hex}"
-    first = IG.run_backfill(lines, lookups, geo_responses, f"{root}/split", offset=0, max_lines=500)
+    first = IG.run_backfill(lines, lookups, f"{root}/split", offset=0, max_lines=500)
     assert first["offset"] <= 500
-    second = IG.run_backfill(lines, lookups, geo_responses, f"{root}/split", offset=None)
-    again = IG.run_backfill(lines, lookups, geo_responses, f"{root}/split", offset=0)
-    whole = IG.run_backfill(lines, lookups, geo_responses, f"{root}/whole", offset=0)
+    second = IG.run_backfill(lines, lookups, f"{root}/split", offset=None)
+    again = IG.run_backfill(lines, lookups, f"{root}/split", offset=0)
+    whole = IG.run_backfill(lines, lookups, f"{root}/whole", offset=0)
     split_rows = sinks.read_archive(spark, f"{root}/split/archive")
     whole_rows = sinks.read_archive(spark, f"{root}/whole/archive")
     assert again["inserted"] == 0 and second["inserted"] > 0
