@@ -1,4 +1,4 @@
-"""Checking published posts against the archive.
+"""Checking published posts against the archive, and following up what they report.
 
 A post cites sessions by the beginning of their id. The first eight characters
 serve as join key and the whole citation is compared afterwards, so no post is
@@ -15,6 +15,8 @@ from tarpit.operators.posts import decode_body, decode_findings
 from tarpit.operators.search import ascii_lower
 
 CITED_CHARS = 8
+# Commands at least this long are particular enough to recognise an attacker by.
+LONG_COMMAND_CHARS = 40
 
 
 def post_claims(posts: DataFrame) -> DataFrame:
@@ -63,3 +65,43 @@ def post_fact_check(posts: DataFrame, archive: DataFrame) -> DataFrame:
     return out.select(
         "id", "kind", "claim", F.coalesce("found", F.lit(False)).alias("session_found"), F.coalesce("supported", F.lit(False)).alias("supported")
     )
+
+
+def _traits() -> Column:
+    """What an archive row can be recognised by: its payload and its long command."""
+    long = (F.col("eventid") == ev.COMMAND) & (F.length("input") >= LONG_COMMAND_CHARS)
+    both = F.array(
+        F.struct(F.lit("payload").alias("kind"), F.col("shasum").alias("value")),
+        F.struct(F.lit("command").alias("kind"), F.when(long, F.col("input")).alias("value")),
+    )
+    return F.filter(both, lambda t: t["value"].isNotNull())
+
+
+def post_followup(posts: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per post with an archived session: sessions, sources and latest time of later activity with the same traits.
+
+    Events are summed up by trait, session and source before they meet the
+    posts, so a payload that half the archive carries stays cheap.
+    """
+    cited = ascii_lower(decode_findings(F.col("findings").cast("string"))["session_id"])
+    cites = posts.select("id", "created_at", cited.alias("cited")).filter(F.length("cited") >= CITED_CHARS).withColumn(
+        "__start", F.substring("cited", 1, CITED_CHARS)
+    )
+    named = archive.filter("session is not null").withColumn("__session", ascii_lower(F.col("session")))
+    match = (F.substring("__session", 1, CITED_CHARS) == F.col("__start")) & F.col("__session").startswith(F.col("cited"))
+    own = named.select("__session", "session", _traits().alias("traits")).join(cites.select("id", "cited", "__start"), match)
+    held = own.select("id", "session", F.explode_outer("traits").alias("t")).select("id", "session", "t.*").distinct().checkpoint()
+    sessions = held.select("id", "session").distinct()
+    traits = held.filter("kind is not null").select("id", "kind", "value").distinct()
+    active = (
+        named.select("session", "src_ip", "ts", F.explode(_traits()).alias("t")).select("session", "src_ip", "ts", "t.*")
+        .join(traits.select("kind", "value").distinct(), ["kind", "value"], "left_semi")
+        .groupBy("kind", "value", "session", "src_ip").agg(F.max("ts").alias("ts"))
+    )
+    later = (
+        active.join(traits, ["kind", "value"]).join(posts.select("id", "created_at"), "id").filter(F.col("ts") > F.col("created_at"))
+        .join(sessions, ["id", "session"], "left_anti")
+    )
+    found = later.groupBy("id").agg(F.countDistinct("session").alias("sessions"), F.countDistinct("src_ip").alias("prefixes"), F.max("ts").alias("last_seen"))
+    out = sessions.select("id").distinct().join(traits.groupBy("id").agg(F.count(F.lit(1)).alias("traits")), "id", "left").join(found, "id", "left")
+    return out.select("id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("traits", "sessions", "prefixes")], "last_seen")

@@ -39,17 +39,21 @@ def weekly_novelties(archive: DataFrame) -> DataFrame:
     return weekly.groupBy("kind", "value").agg(first.alias("w")).select("kind", "value", "w.*")
 
 
+def named_hosts() -> Column:
+    """The distinct hosts that an archive row names in its download address or command."""
+    def named(column: str) -> Column:
+        return F.regexp_extract_all(F.coalesce(column, F.lit("")), F.lit(HOST), 0)
+
+    return F.array_distinct(F.transform(F.concat(named("url"), named("input")), F.lower))
+
+
 def payload_hosts(archive: DataFrame) -> DataFrame:
     """Every host named in a download address or a command, with how much activity names it.
 
     A row counts once for each host, however often it names it.
     """
-    def named(column: str) -> Column:
-        return F.regexp_extract_all(F.coalesce(column, F.lit("")), F.lit(HOST), 0)
-
-    hosts = F.array_distinct(F.transform(F.concat(named("url"), named("input")), F.lower))
     mentions = F.col("url").contains("://") | F.col("input").contains("://")
-    return archive.filter(mentions).select(F.explode(hosts).alias("host"), "session", "src_ip", "shasum", "ts").groupBy("host").agg(
+    return archive.filter(mentions).select(F.explode(named_hosts()).alias("host"), "session", "src_ip", "shasum", "ts").groupBy("host").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("session").alias("sessions"),
         F.countDistinct("src_ip").alias("prefixes"), F.countDistinct("shasum").alias("payloads"),
         F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),

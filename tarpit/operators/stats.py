@@ -200,19 +200,27 @@ def stats_with_fallback(archive: DataFrame, buffer: DataFrame, min_rows: int = 1
 def top_talkers_by_asn(window: DataFrame) -> DataFrame:
     """Networks and their cloud label ranked by sessions; equal sessions share a rank.
 
-    Unknown networks form a group of their own. One row per network is left
-    when ranks are given.
+    Unknown networks form a group of their own. Ranks are given to distinct
+    session counts, of which there are few, and not to networks.
     """
     asn = F.nullif(F.col("geo_asn"), F.lit(""))
     per = window.groupBy(asn.alias("asn"), F.col("geo_cloud").alias("cloud")).agg(
         F.countDistinct("session").alias("sessions"), F.count(F.lit(1)).alias("events")
     )
-    return per.withColumn("rank", F.rank().over(Window.orderBy(F.col("sessions").desc())).cast("long"))
+    above = Window.orderBy(F.desc("sessions")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = per.groupBy("sessions").agg(F.count(F.lit(1)).alias("__n")).select(
+        "sessions", (F.coalesce(F.sum("__n").over(above), F.lit(0)) + 1).cast("long").alias("rank")
+    )
+    return per.join(ranks, "sessions").select("asn", "cloud", "sessions", "events", "rank")
+
+
+def strict_password_hint() -> Column:
+    """The stored hint, but '***' for passwords of up to three characters, which it would spell out."""
+    return F.when(F.col("password_len").between(1, 3), F.lit("***")).otherwise(F.col("password_hash"))
 
 
 def login_release(archive: DataFrame) -> DataFrame:
-    """Login events with a mask that spells out no password: up to three characters become '***'."""
-    strict = F.when(F.col("password_len").between(1, 3), F.lit("***")).otherwise(F.col("password_hash"))
+    """Login events with a mask that spells out no password."""
     return archive.filter(F.col("eventid").isin(*ev.LOGINS)).select(
-        "id", "ts", "session", "src_ip", "username", strict.alias("password_hash"), "password_len"
+        "id", "ts", "session", "src_ip", "username", strict_password_hint().alias("password_hash"), "password_len"
     )

@@ -25,7 +25,7 @@ from tarpit.operators import enrich as E
 from tarpit.operators import fact_check
 from tarpit.operators import feed as FD
 from tarpit.operators import normalize as N
-from tarpit.operators import novelty
+from tarpit.operators import novelty, patterns, release
 from tarpit.operators import posts as P
 from tarpit.operators import search as S
 from tarpit.operators import sessions as SS
@@ -423,14 +423,25 @@ def post_fact_check(spark: SparkSession, folder: str) -> DataFrame:
     return fact_check.post_fact_check(read_table(spark, folder, "posts"), I.archive(spark, folder))
 
 
-def publish_drafts(spark: SparkSession, folder: str) -> DataFrame:
-    """Appends published drafts to a posts table copy and returns the published rows."""
+def post_followup(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the activity that each post reports goes on."""
+    return fact_check.post_followup(read_table(spark, folder, "posts"), I.archive(spark, folder))
+
+
+def publish_drafts(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Appends published drafts to the posts table at ``table`` and returns the published rows.
+
+    Without a path the stored posts are first copied to a table of this run.
+    """
     published, quarantine = P.publish_drafts(read_table(spark, folder, "post_drafts"))
     out = run_folder(spark, "publish-drafts")
+    if table is None:
+        table = f"{out}/posts"
+        read_table(spark, folder, "posts").write.parquet(table)
     quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
     published.write.mode("errorifexists").parquet(f"{out}/published")
     back = spark.read.parquet(f"{out}/published")
-    sinks.append_posts(back, f"{out}/posts")
+    sinks.append_posts(back, table)
     return back.select("draft_id", "id", "created_at", "date", "tags", "title", "lede", "session_ids")
 
 
@@ -528,6 +539,34 @@ def credential_dictionary_overlap(spark: SparkSession, folder: str) -> DataFrame
     return novelty.credential_overlap(I.archive(spark, folder))
 
 
+def attack_playbooks(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.attack_playbooks(I.archive(spark, folder))
+
+
+def attack_surges(spark: SparkSession, folder: str, min_sessions: int = 5) -> DataFrame:
+    return patterns.attack_surges(I.archive(spark, folder), min_sessions)
+
+
+def intrusion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.intrusion_funnel(I.archive(spark, folder))
+
+
+def returning_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.returning_sources(I.archive(spark, folder))
+
+
+def indicator_feed(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return release.indicator_feed(I.archive(spark, folder), as_of)
+
+
+def public_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the archive for the public as a table of its own and returns it."""
+    path = run_folder(spark, "archive-public")
+    rows = release.public_archive(I.archive(spark, folder))
+    sinks.write_version(rows, path, partition_by="event_date")
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def command_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return TR.command_transitions(I.archive(spark, folder))
 
