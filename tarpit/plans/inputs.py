@@ -37,7 +37,7 @@ def normalized(spark: SparkSession, folder: str, keep_raw_ip: bool = False) -> D
 
 GEO_LOOKUP_DDL = (
     "src_ip STRING, country STRING, city STRING, asn STRING, isp STRING, rdns STRING, cloud STRING, "
-    "fetched_at TIMESTAMP, source STRING, hosting BOOLEAN"
+    "fetched_at TIMESTAMP, source STRING"
 )
 REPUTATION_LOOKUP_DDL = "src_ip STRING, score INT, reports INT, categories ARRAY<INT>, fetched_at TIMESTAMP"
 
@@ -56,7 +56,8 @@ def derive_reputation_lookup(spark: SparkSession, folder: str, as_of: str = DEFA
 def geo_lookup(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, keep_hosting: bool = False) -> DataFrame:
     """The stored geolocation lookup in force at ``as_of``, on request with the hosting flag that backfills use."""
     df = _stored_table(
-        spark, folder, as_of, "geo-lookup", lambda: derive_geo_lookup(spark, folder, as_of), None, GEO_LOOKUP_DDL
+        spark, folder, as_of, "geo-lookup", lambda: derive_geo_lookup(spark, folder, as_of), None,
+        f"{GEO_LOOKUP_DDL}, hosting BOOLEAN",
     )
     return df.select("src_ip", *E.GEO_FIELDS, "fetched_at", "source", *(["hosting"] if keep_hosting else []))
 

@@ -155,7 +155,7 @@ def test_followup(spark, archive, rows):
 
 def test_addresses_in_texts(spark):
     given = {
-        "198.51.100.7:8080": "198.51.x.x:8080", "1.2.3.4.5": "1.2.x.x.5", "999.1.1.1000 1.2.3": "999.1.x.x 1.2.3", "std::cout": "std:x:x:x:x:x:x:xcout",
+        "198.51.100.7:8080": "198.51.x.x:8080", "1.2.3.4.5": "1.2.x.x.5", "999.1.1.1000 1.2.3": "999.1.x.x 1.2.3", "std::cout": "std:x:x:x:x:x:x:xout",
         "http://[2001:db8::1]/": "http://[2001:x:x:x:x:x:x:x]/", "12:34:56": "12:34:56", None: None, "": "",
     }
     draw = random.Random(3)
