@@ -31,6 +31,7 @@ from tarpit.operators import search as S
 from tarpit.operators import sessions as SS
 from tarpit.operators import stats as ST
 from tarpit.operators import trends as TR
+from tarpit.operators import wordlists
 from tarpit.plans import ingest as IG
 from tarpit.plans import inputs as I
 from tarpit.plans import rebuild
@@ -555,6 +556,11 @@ def returning_sources(spark: SparkSession, folder: str) -> DataFrame:
     return patterns.returning_sources(I.archive(spark, folder))
 
 
+def shared_wordlists(spark: SparkSession, folder: str, min_credentials: int = 5, min_overlap: float = 0.3) -> DataFrame:
+    """Pairs of sources that work from overlapping credential lists."""
+    return wordlists.shared_wordlists(I.archive(spark, folder), min_credentials, min_overlap)
+
+
 def indicator_feed(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return release.indicator_feed(I.archive(spark, folder), as_of)
 

@@ -14,6 +14,7 @@ into the Parquet archive. State lives in tables, never in memory:
   into a new version per batch; exact distinct sessions use key tables
   partitioned by (day or prefix bucket, batch id), so a batch reads only
   what it touches and a replay rewrites only its own partitions;
+- sums of each source's activity by half hour, which its waves are told from;
 - per-address lookup state, refreshed for the addresses a batch brings.
 
 No watermark is used: late rows are always accepted and counted toward
@@ -32,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarpit.operators import archive as A
 from tarpit.operators.enrich import GEO_TTL_DAYS, REPUTATION_TTL_DAYS
 from tarpit.operators.normalize import distinct_sources, first_arrival_by_day, normalize_events
+from tarpit.operators.waves import activity_slots
 from tarpit.functions.times import minus_days, ts_literal, utc_date
 from tarpit.sources import sinks
 from tarpit.sources.compaction import MAX_ROWS, compact, read_live
@@ -72,10 +74,15 @@ def _snapshots(spark: SparkSession, folder: str) -> list[int]:
     return sinks.versions(spark, folder, "batch_id=")
 
 
-# Tables of keys that earlier batches have seen, by name: their columns and the one that merged files are kept by.
+# Tables that every batch adds its keys or sums to, by name: their columns and the one that merged files are kept by.
 KEY_TABLES = {
     "daily_sessions": ("eventid STRING, session STRING, day DATE, batch_id BIGINT", "day"),
     "prefix_sessions": ("src_ip STRING, session STRING, bucket INT, batch_id BIGINT", "bucket"),
+    "activity": (
+        "src_ip STRING, slot BIGINT, session STRING, sensor STRING, started TIMESTAMP, ended TIMESTAMP, "
+        "events BIGINT, logins_ok BIGINT, bucket INT, batch_id BIGINT",
+        "bucket",
+    ),
 }
 
 
@@ -140,6 +147,7 @@ class IngestBatch:
         keep_buffer: bool = True,
         daily_counts: bool = False,
         prefixes: bool = False,
+        activity: bool = False,
         keep_batches: int = 10,
     ):
         if keep_batches < 2:
@@ -151,6 +159,7 @@ class IngestBatch:
         self.keep_buffer = keep_buffer
         self.daily_counts = daily_counts
         self.prefixes = prefixes
+        self.activity = activity
         self.keep_batches = keep_batches
         self.written: dict[str, list[int]] = {}  # batch ids this handler wrote, by folder
 
@@ -174,7 +183,7 @@ class IngestBatch:
             # staged under its batch id before the archive append. A replay
             # after a failure reuses a complete stage, so the derived tables
             # see the same rows; the append itself skips ids already stored.
-            if self.daily_counts or self.prefixes:
+            if self.daily_counts or self.prefixes or self.activity:
                 stage = f"{self.out}/inserted/batch_id={batch_id}"
                 if not table_exists(spark, f"{stage}/_SUCCESS"):
                     self._write_version(sinks.new_rows(rows, self.archive_path), "inserted", batch_id)
@@ -190,6 +199,8 @@ class IngestBatch:
                 self._daily_counts(spark, fresh, batch_id)
             if self.prefixes:
                 self._prefixes(spark, fresh, batch_id)
+            if self.activity:
+                self._activity(fresh, batch_id)
             self._retire(spark)
         finally:
             events.unpersist()
@@ -303,6 +314,17 @@ class IngestBatch:
         ).withColumn("first_sensor", F.col("first_key.sensor"))
         self._write_version(out, "prefixes", batch_id)
 
+    def _activity(self, fresh: DataFrame, batch_id: int) -> None:
+        """Add the inserted rows' sums by source and half hour; a repeated batch replaces its own."""
+        bucket = F.pmod(F.xxhash64("src_ip"), F.lit(PREFIX_BUCKETS)).cast("int")
+        (
+            activity_slots(fresh).withColumn("bucket", bucket).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "batch_id")
+            .parquet(f"{self.out}/activity")
+        )
+
     def _merge_version(self, spark, name, batch_id, delta, keys, sums) -> None:
         folder = f"{self.out}/{name}"
         earlier = [i for i in _snapshots(spark, folder) if i < batch_id]
@@ -319,6 +341,11 @@ class IngestBatch:
         self._write_version(out, name, batch_id)
 
 
+def stored_activity(spark: SparkSession, out: str) -> DataFrame:
+    """The sums by source and half hour that an ingest with ``activity`` has stored so far."""
+    return read_live(spark, f"{out}/activity", KEY_TABLES["activity"][0])
+
+
 def prefix_activity(archive: DataFrame) -> DataFrame:
     """Per masked prefix: first and last seen, events, sessions, first sensor."""
     return archive.groupBy("src_ip").agg(

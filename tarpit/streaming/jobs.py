@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarpit import DEFAULT_AS_OF
+from tarpit.operators.waves import SLOT_MINUTES, waves
 from tarpit.plans import inputs as I
 from tarpit.session import run_folder
 from tarpit.sources import sinks
@@ -95,6 +96,13 @@ def stream_new_prefixes(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
     return snap.select("src_ip", "first_seen", "last_seen", "events", "sessions", "first_sensor")
 
 
+def stream_attack_waves(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, gap_minutes: int = SLOT_MINUTES) -> DataFrame:
+    """Each source's waves of activity: who attacks, from when to when, and how hard."""
+    out = run_folder(spark, "stream-waves")
+    run_stream_ingest(spark, folder, out, as_of, keep_buffer=False, activity=True)
+    return waves(SI.stored_activity(spark, out), gap_minutes)
+
+
 def stream_breach_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions that showed a critical indicator at or after their first login."""
     out = run_folder(spark, "stream-breaches")
@@ -124,6 +132,7 @@ __all__ = [
     "compact_archive",
     "run_breach_alerts",
     "run_stream_ingest",
+    "stream_attack_waves",
     "stream_breach_alerts",
     "stream_daily_counts",
     "stream_ingest_log",
