@@ -9,6 +9,10 @@ holds a block of ``a = (m + 1) // 2`` words that starts at a multiple of
 ``a``, so only every ``a``-th block of a document is looked up. Documents
 with a block in the set are then checked window by window on the words
 themselves.
+
+Items shorter than a window would make the blocks short, and the lookups many,
+for all documents. As long as they are few, they are looked up apart: all runs
+of their length are hashed within the document's row.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ WINDOW = 10
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Windows up to this number are broadcast (about 100 bytes each).
 BROADCAST_WINDOWS = 1_000_000
+# Items shorter than a window up to this number are looked up within the row.
+FEW_SHORT = 1_000
 
 
 def words_of(text: Column) -> Column:
@@ -32,10 +38,10 @@ def words_of(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(ascii_lower(text), SEPARATORS), ""), F.array().cast("array<string>"))
 
 
-def _runs(length: Column | int, step: int = 1) -> Column:
-    """Starts (from 1) of runs of ``length`` words in the column ``words``; none if it is shorter."""
+def _runs(length: Column | int, step: int = 1, words: Column | str = "words") -> Column:
+    """Starts (from 1) of runs of ``length`` words; none if there are fewer."""
     length = F.lit(length) if isinstance(length, int) else length
-    last = F.size("words") - length + 1
+    last = F.size(words) - length + 1
     return F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
 
 
@@ -50,6 +56,19 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
+def _hashes(length: int, step: int = 1, words: Column | str = "words") -> Column:
+    """Hashes of the runs of ``length`` words."""
+    return F.transform(_runs(length, step, words), lambda i: F.xxhash64(F.slice(words, i, length)))
+
+
+def _short_items(windows: DataFrame, window: int) -> dict[int, list[int]]:
+    """Run hashes of the items below ``window`` words, by length; at most FEW_SHORT in all."""
+    found: dict[int, list[int]] = {}
+    for r in windows.where(F.col("n") < window).select("n", F.xxhash64(F.split("run", " ")).alias("hash")).distinct().collect():
+        found.setdefault(r["n"], []).append(r["hash"])
+    return found
+
+
 def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Occurrences of benchmark windows: doc_id, text_hash, start (word, from 1), n (words), item_id.
 
@@ -58,25 +77,35 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> Da
     """
     windows = benchmark_windows(benchmark, window)
     sizes = {r["n"]: r["count"] for r in windows.groupBy("n").count().collect()}  # at most `window` rows
-    block = (min(sizes, default=window) + 1) // 2
     small = sum(sizes.values()) <= BROADCAST_WINDOWS
+    few = 0 < sum(count for n, count in sizes.items() if n < window) <= FEW_SHORT
+    in_blocks = windows.where(F.col("n") == window) if few else windows
+    block = ((window if few else min(sizes, default=window)) + 1) // 2
 
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
 
     blocks = (
-        windows.select(F.split("run", " ").alias("words"))
-        .select(F.explode(F.transform(_runs(block), lambda i: F.xxhash64(F.slice("words", i, block)))).alias("block"))
+        in_blocks.select(F.split("run", " ").alias("words"))
+        .select(F.explode(_hashes(block)).alias("block"))
         .distinct()
     )
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).where(F.col("text").isNotNull())
     seen = (
         rows.select("doc_id", "text_hash", words_of(F.col("text")).alias("words"))
-        .select("doc_id", "text_hash", F.explode(F.transform(_runs(block, block), lambda i: F.xxhash64(F.slice("words", i, block)))).alias("block"))
+        .select("doc_id", "text_hash", F.explode(_hashes(block, block)).alias("block"))
         .join(side(blocks), "block", "left_semi")
         .select(F.col("doc_id").alias("seen_id"), F.col("text_hash").alias("seen_hash"))
-        .distinct()
     )
+    if few:
+        short = _short_items(windows, window)
+
+        def holds(words: Column) -> Column:
+            return reduce(Column.__or__, [F.arrays_overlap(_hashes(n, words=words), F.lit(hashes)) for n, hashes in short.items()])
+
+        # As the one element of an array a text is split once, not again for each run.
+        seen = seen.union(rows.where(F.exists(F.array(words_of(F.col("text"))), holds)).select("doc_id", "text_hash"))
+    seen = seen.distinct()
     same = F.col("doc_id").eqNullSafe(F.col("seen_id")) & (F.col("text_hash") == F.col("seen_hash"))
     suspects = rows.join(seen, same, "left_semi").select("doc_id", "text_hash", words_of(F.col("text")).alias("words"))
 

@@ -9,7 +9,7 @@ profile lacks it. The nearest profile wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +22,8 @@ PROFILE = 400
 # Labelled documents per language that profiles are learned from, about.
 TRAINING_ROWS = 5_000
 UNKNOWN = "und"
+# Prose of a learned language scores 0.4 or more; encoded data and languages without a profile stay below 0.25.
+MIN_SCORE = 0.3
 
 
 @lru_cache(maxsize=1)
@@ -115,13 +117,21 @@ def languages(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def with_language(docs: DataFrame) -> DataFrame:
-    """The documents, all columns kept, whose text has a recognisable language."""
+def with_language(docs: DataFrame, keep: Collection[str] | None = None, min_score: float = MIN_SCORE) -> DataFrame:
+    """The documents, all columns kept, whose text is in one of the languages ``keep`` (None: any learned one).
+
+    Rejected are texts that are null, have no letter, are nearest to another
+    language, or score below ``min_score``, since they resemble none.
+    """
     matcher = docs.sparkSession.sparkContext.broadcast(ProfileMatcher(learn_profiles(docs.where(~held_out()))))
 
+    def wanted(text: str | None) -> bool:
+        lang, score = matcher.value.match(text)
+        return lang != UNKNOWN and score >= min_score and (keep is None or lang in keep)
+
     def recognised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            yield batch.filter(pa.array([matcher.value.match(t)[0] != UNKNOWN for t in texts], pa.bool_()))
+            yield batch.filter(pa.array([wanted(t) for t in texts], pa.bool_()))
 
     return docs.mapInArrow(recognised, docs.schema)

@@ -81,8 +81,10 @@ class LineRuns:
         return self._merged([p for level in self.levels for p in level])
 
 
-def without_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS, batches: int = 4) -> DataFrame:
-    """The documents with shared lines removed, and the columns n_lines and n_dropped added.
+def without_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS, batches: int = 4, counts: bool = False) -> DataFrame:
+    """The documents with shared lines removed; all other columns stay as they are.
+
+    With ``counts`` the columns n_lines and n_dropped are added, in place of any of these names.
 
     A line whose key has at least ``min_chars`` characters and stands in at
     least ``min_docs`` documents stays only in the largest doc_id that holds
@@ -110,16 +112,19 @@ def without_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs:
     kept = F.filter(_lines(text), lambda line: ~F.array_contains(F.col("__drop"), F.xxhash64(line_key(line))))
     staged = joined.withColumn("__kept", F.when(F.col("__drop").isNotNull(), kept))
     n_lines = F.size(_lines(text))
-    own = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    added = {
+        "n_lines": n_lines.cast("long"),
+        "n_dropped": F.coalesce(n_lines - F.array_size("__kept"), F.lit(0)).cast("long"),
+    } if counts else {}
+    own = [c for c in docs.columns if c not in added]
     return staged.select(
         *[F.coalesce(F.array_join("__kept", "\n"), F.col("text")).alias("text") if c == "text" else F.col(c) for c in own],
-        n_lines.cast("long").alias("n_lines"),
-        F.coalesce(n_lines - F.array_size("__kept"), F.lit(0)).cast("long").alias("n_dropped"),
+        *[column.alias(name) for name, column in added.items()],
     )
 
 
 def line_report(docs: DataFrame) -> DataFrame:
     """Per document: its lines, those removed, and the SHA-256 of the text that stays."""
-    return without_shared_lines(docs.select("doc_id", "text")).select(
+    return without_shared_lines(docs.select("doc_id", "text"), counts=True).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     )

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 from rows import documents, odd_texts, prose
 
 from tarpit.llm import decontamination, language, line_dedup
@@ -17,8 +18,9 @@ def words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(UPPER))
 
 
-@pytest.mark.parametrize("shortest", [1, 4, 12])
-def test_overlap_equals_brute_force(spark, shortest):
+@pytest.mark.parametrize("shortest, few", [(1, 1000), (1, 0), (4, 1000), (12, 1000)])
+def test_overlap_equals_brute_force(spark, monkeypatch, shortest, few):
+    monkeypatch.setattr(decontamination, "FEW_SHORT", few)
     rng = random.Random(shortest)
     items = [(i, prose(rng, rng.randint(shortest, 40))) for i in range(12)] + [(90, None), (91, "-- !"), (92, None)]
     items.append((93, items[0][1]))
@@ -68,6 +70,10 @@ def test_shared_lines_equal_brute_force(spark):
     assert sum(e[2] for e in expected) > 20
     assert sorted(map(tuple, line_dedup.line_report(documents(spark, texts)).collect())) == expected
     assert line_dedup.line_report(documents(spark, [])).count() == 0
+    named = documents(spark, texts).withColumns({"n_lines": F.lit(99), "n_dropped": F.lit("own")})
+    kept = line_dedup.without_shared_lines(named)
+    assert kept.columns == named.columns
+    assert [tuple(r) for r in kept.select("n_lines", "n_dropped").distinct().collect()] == [(99, "own")]
 
 
 def test_rows_repeated_under_one_id_are_one_document(spark):
@@ -103,5 +109,10 @@ def test_profiles_tell_languages_apart(spark):
     assert sum(r.lang_pred == langs[r.doc_id] for r in held) / len(held) > 0.95
     assert all(0 <= r.score <= 1 for r in found)
     assert {(r.lang_pred, r.score) for r in found if r.doc_id >= 400} == {("und", 0.0)}
-    assert language.with_language(df).count() == 400
+    # Made up for the test: encoded data, and a language without a profile.
+    other = documents(spark, ["4f2a9c" * 60, "кошка сидит на окне и смотрит на улицу"], [None, None])
+    every = df.unionByName(other.withColumn("doc_id", F.col("doc_id") + 1000))
+    assert {r.doc_id for r in language.with_language(every).collect()} == set(range(400))
+    german = {r.doc_id for r in found if r.lang_pred == "de"}
+    assert {r.doc_id for r in language.with_language(every, ["de"]).collect()} == german
     assert language.languages(df.limit(0)).count() == 0
