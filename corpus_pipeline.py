@@ -15,13 +15,13 @@ from tarpit.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without letters."""
+    """Drop documents in no language that the labelled ones show: other languages, encoded data, texts without letters."""
     return language.with_language(docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that several documents share, except in the last of them."""
-    return line_dedup.without_shared_lines(docs).select(*docs.columns)
+    return line_dedup.without_shared_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
