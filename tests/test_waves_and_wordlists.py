@@ -85,6 +85,28 @@ def test_wordlists_equal_all_pairs(spark, overlap):
     assert sorted(map(tuple, shared_wordlists(archive, min_overlap=overlap).collect())) == want
 
 
+def shuffled_rows(df):
+    """Rows written to shuffles by the last stage plan of a DataFrame that has been collected."""
+    def walk(plan):
+        if "AdaptiveSparkPlan" in plan.nodeName():
+            return walk(plan.executedPlan())
+        if "QueryStage" in plan.nodeName():
+            return walk(plan.plan())
+        found = plan.metrics().get("shuffleRecordsWritten")
+        below = plan.children()
+        return (found.get().value() if found.isDefined() else 0) + sum(walk(below.apply(i)) for i in range(below.size()))
+
+    return walk(df._jdf.queryExecution().executedPlan())
+
+
+def test_pairs_of_long_wordlists_are_not_moved_row_by_row(spark):
+    """Each of 80 sources shares half its list of 200 with every other: 3,160 pairs with 100 credentials each."""
+    rows = [(f"{s}.7.x.x", LOGIN, f"user{n if n < 100 else 1000 * s + n}", None) for s in range(80) for n in range(200)]
+    found = shared_wordlists(spark.createDataFrame(rows, "src_ip string, eventid string, username string, password_hash string"))
+    assert {(r.shared, r.overlap) for r in found.collect()} == {(100, 1 / 3)}
+    assert shuffled_rows(found) < 10 * len(rows)
+
+
 def test_wordlists_of_the_archive(spark, sf001):
     archive = inputs.archive(spark, sf001)
     want = overlapping(archive.select("src_ip", "eventid", "username", "password_hash").collect(), 5, 0.3)
