@@ -86,11 +86,12 @@ def intrusion_funnel(archive: DataFrame) -> DataFrame:
     """
     kinds = F.filter(F.array(*[F.when(F.col("eventid").isin(*types), F.lit(n)) for n, types in enumerate(STAGES, 1)]), lambda s: s.isNotNull())
     rows = archive.filter("session is not null").select("session", "ts", F.explode(kinds).alias("stage"))
-    reached = [rows.filter("stage = 1").groupBy("session").agg(F.min("ts").alias("at")).withColumn("start", F.col("at"))]
+    reached = [rows.filter("stage = 1").groupBy("session").agg(F.min("ts").alias("at")).withColumn("start", F.col("at")).checkpoint()]
     for stage in range(2, len(STAGES) + 1):
-        earlier = reached[-1].withColumnRenamed("at", "since")
+        earlier = reached[-1].withColumnRenamed("at", "since").hint("shuffle_hash")
         after = rows.filter(F.col("stage") == stage).join(earlier, "session").filter(F.col("ts") >= F.col("since"))
-        reached.append(after.groupBy("session").agg(F.min("ts").alias("at"), F.first("start").alias("start")))
+        # Kept, so that a stage is not worked out again for every later one.
+        reached.append(after.groupBy("session").agg(F.min("ts").alias("at"), F.first("start").alias("start")).checkpoint())
     every = reduce(DataFrame.unionByName, [r.withColumn("stage", F.lit(n)) for n, r in enumerate(reached, 1)])
     timed = every.select(
         "session", F.struct(iso_week_monday(utc_date(F.col("start"))).alias("week"), "stage").alias("group"),
