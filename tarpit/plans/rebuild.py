@@ -10,6 +10,7 @@ from tarpit.operators.archive import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA_DDL
 from tarpit.operators.classify import PROFILES, classify_attack, match_iocs
 from tarpit.session import path_exists
 from tarpit.sources.compaction import read_live
+from tarpit.sources.sinks import open_files
 
 REBUILT_SCHEMA_DDL = f"{ARCHIVE_SCHEMA_DDL}, origin STRING"
 
@@ -31,7 +32,8 @@ def merge_intakes(intakes: dict[str, DataFrame], path: str) -> dict[str, int]:
             fresh = fresh.join(read_live(spark, path, REBUILT_SCHEMA_DDL).select("id"), "id", "left_anti")
         seen = Observation(origin)
         counted = fresh.withColumn("origin", F.lit(origin)).observe(seen, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("append").partitionBy("event_date").parquet(path)
+        with open_files(spark):
+            counted.write.mode("append").partitionBy("event_date").parquet(path)
         added[origin] = int(seen.get["rows"])
     return added
 
