@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarpit.operators import archive as A
 from tarpit.operators.enrich import GEO_TTL_DAYS, REPUTATION_TTL_DAYS
-from tarpit.operators.normalize import distinct_sources, first_arrival_by_day, normalize_events
+from tarpit.operators.normalize import distinct_sources, normalize_events
 from tarpit.operators.waves import activity_slots
 from tarpit.functions.times import minus_days, ts_literal, utc_date
 from tarpit.sources import sinks
@@ -169,41 +169,32 @@ class IngestBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The normalized batch feeds the archive insert and the buffer; it is
-        # kept for the duration of this call only.
-        events = (
-            normalize_events(batch, carry=ARRIVAL, keep_raw_ip=True)
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .persist()
-        )
-        try:
-            first = first_arrival_by_day(events, STREAM_ORDER)
-            rows = A.enrich_and_classify(first, self.geo, self.reputation)
-            # When derived tables are kept, the rows this batch inserts are
-            # staged under its batch id before the archive append. A replay
-            # after a failure reuses a complete stage, so the derived tables
-            # see the same rows; the append itself skips ids already stored.
-            if self.daily_counts or self.prefixes or self.activity:
-                stage = f"{self.out}/inserted/batch_id={batch_id}"
-                if not table_exists(spark, f"{stage}/_SUCCESS"):
-                    self._write_version(sinks.new_rows(rows, self.archive_path), "inserted", batch_id)
-                fresh = spark.read.schema(A.ARCHIVE_SCHEMA_DDL).parquet(stage).select(*A.ARCHIVE_COLUMNS)
-                sinks.append_archive(fresh, self.archive_path)
-            else:
-                # Without derived tables nothing else needs the inserted rows.
-                fresh = None
-                sinks.append_archive(rows, self.archive_path)
-            if self.keep_buffer:
-                self._buffer(spark, events, batch_id)
-            if self.daily_counts:
-                self._daily_counts(spark, fresh, batch_id)
-            if self.prefixes:
-                self._prefixes(spark, fresh, batch_id)
-            if self.activity:
-                self._activity(fresh, batch_id)
-            self._retire(spark)
-        finally:
-            events.unpersist()
+        events = normalize_events(batch, carry=ARRIVAL, keep_raw_ip=True).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        # As in the batch archive, the days of a batch stay together, so that it adds few files.
+        rows = A.build_archive(events, self.geo, self.reputation, STREAM_ORDER)
+        # When derived tables are kept, the rows this batch inserts are
+        # staged under its batch id before the archive append. A replay
+        # after a failure reuses a complete stage, so the derived tables
+        # see the same rows; the append itself skips ids already stored.
+        if self.daily_counts or self.prefixes or self.activity:
+            stage = f"{self.out}/inserted/batch_id={batch_id}"
+            if not table_exists(spark, f"{stage}/_SUCCESS"):
+                self._write_version(sinks.new_rows(rows, self.archive_path), "inserted", batch_id)
+            fresh = spark.read.schema(A.ARCHIVE_SCHEMA_DDL).parquet(stage).select(*A.ARCHIVE_COLUMNS)
+            sinks.append_archive(fresh, self.archive_path, stored_batch=True)
+        else:
+            # Without derived tables nothing else needs the inserted rows.
+            fresh = None
+            sinks.append_archive(rows, self.archive_path)
+        if self.keep_buffer:
+            self._buffer(spark, events, batch_id)
+        if self.daily_counts:
+            self._daily_counts(spark, fresh, batch_id)
+        if self.prefixes:
+            self._prefixes(spark, fresh, batch_id)
+        if self.activity:
+            self._activity(fresh, batch_id)
+        self._retire(spark)
 
     def _write_version(self, rows: DataFrame, name: str, batch_id: int) -> None:
         """Write a batch's version of a table; a repeated batch replaces its own."""
