@@ -100,7 +100,7 @@ def shuffled_rows(df):
 
 
 def test_pairs_of_long_wordlists_are_not_moved_row_by_row(spark):
-    """Each of 80 sources shares half its list of 200 with every other: 3,160 pairs with 100 credentials each."""
+    """Made-up credentials: each of 80 sources shares half its list of 200 with every other: 3,160 pairs with 100 credentials each."""
     rows = [(f"{s}.7.x.x", LOGIN, f"user{n if n < 100 else 1000 * s + n}", None) for s in range(80) for n in range(200)]
     found = shared_wordlists(spark.createDataFrame(rows, "src_ip string, eventid string, username string, password_hash string"))
     assert {(r.shared, r.overlap) for r in found.collect()} == {(100, 1 / 3)}
