@@ -9,7 +9,8 @@ output folder, so a restart resumes from the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tarpit import DEFAULT_AS_OF
 from tarpit.operators.waves import SLOT_MINUTES, waves
@@ -54,19 +55,37 @@ def stream_ingest_log(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_
     return sinks.read_archive(spark, handler.archive_path)
 
 
+def arrival_parts(log: DataFrame, parts: int) -> list[DataFrame]:
+    """The log cut between its files into at most ``parts`` parts of about equal size, first arrivals first."""
+    # One row per file that the collectors delivered.
+    files = log.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.orderBy("source_file"))
+    share = F.floor((upto - F.col("n")) * parts / F.sum("n").over(Window.partitionBy()))
+    last = files.select("source_file", share.alias("part")).groupBy("part").agg(F.max("source_file")).collect()
+    ends = sorted(end for _, end in last if end is not None)
+    bounds, name, found = [None, *ends[:-1], None], F.col("source_file"), []
+    for low, high in zip(bounds, bounds[1:]):
+        inside = F.lit(True) if high is None else name <= high
+        found.append(log.filter(F.coalesce(inside, F.lit(True)) if low is None else inside & (name > low)))
+    return found
+
+
 def compact_archive(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, batches: int = 4, max_rows: int = MAX_ROWS) -> DataFrame:
     """Ingest the log in several micro-batches, then merge the small files that they leave.
 
-    The log lands as ``batches`` files in arrival order, as collectors deliver
-    it. Returns each day's events and its number of data files before and after.
+    The log lands in ``batches`` parts in arrival order, as collectors deliver
+    it, and the ingest goes on after each. A part has many files, so that all
+    tasks share it. Returns each day's events and its number of data files
+    before and after.
     """
     out = run_folder(spark, "stream-compaction")
-    I.log(spark, folder).repartitionByRange(batches, "source_file").write.parquet(f"{out}/landing")
     handler = SI.IngestBatch(
         out, I.geo_lookup(spark, folder, as_of), I.reputation_lookup(spark, folder, as_of), keep_buffer=False
     )
-    stream = SI.read_log_stream(spark, f"{out}/landing", files_per_trigger=1)
-    SI.start_ingest(stream, handler, f"{out}/_checkpoint", RUN_TO_END).awaitTermination()
+    for part in arrival_parts(I.log(spark, folder), batches):
+        part.write.mode("append").parquet(f"{out}/landing")
+        stream = SI.read_log_stream(spark, f"{out}/landing")
+        SI.start_ingest(stream, handler, f"{out}/_checkpoint", RUN_TO_END).awaitTermination()
     return SI.compact_tables(spark, out, max_rows).withColumnRenamed("rows", "events")
 
 
