@@ -212,7 +212,7 @@ class IngestBatch:
     def _buffer(self, spark: SparkSession, events: DataFrame, batch_id: int) -> None:
         folder = f"{self.out}/buffer"
         earlier = [i for i in _snapshots(spark, folder) if i < batch_id]
-        tail = events.orderBy(*[F.col(c).desc() for c in STREAM_ORDER]).limit(self.buffer_size)
+        tail = A.last_arrivals(events, STREAM_ORDER, self.buffer_size)
         fresh = A.enrich_and_classify(tail, self.geo, self.reputation).select(
             *STREAM_ORDER, *A.ARCHIVE_COLUMNS
         )
