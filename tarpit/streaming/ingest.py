@@ -35,6 +35,7 @@ from tarpit.operators.enrich import GEO_TTL_DAYS, REPUTATION_TTL_DAYS
 from tarpit.operators.normalize import distinct_sources, normalize_events
 from tarpit.operators.waves import activity_slots
 from tarpit.functions.times import minus_days, ts_literal, utc_date
+from tarpit.session import bounded_tasks
 from tarpit.sources import sinks
 from tarpit.sources.compaction import MAX_ROWS, compact, read_live
 from tarpit.sources.tables import LOG_SCHEMA_DDL
@@ -168,6 +169,10 @@ class IngestBatch:
         return f"{self.out}/archive"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with bounded_tasks(batch.sparkSession):
+            self._ingest(batch, batch_id)
+
+    def _ingest(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         events = normalize_events(batch, carry=ARRIVAL, keep_raw_ip=True).withColumn("batch_id", F.lit(batch_id).cast("long"))
         # As in the batch archive, the days of a batch stay together, so that it adds few files.
