@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from tarpit.functions import eventtypes as ev
 from tarpit.operators.posts import decode_body, decode_findings
 from tarpit.operators.search import ascii_lower
+from tarpit.session import bounded_tasks
 
 CITED_CHARS = 8
 # Commands at least this long are particular enough to recognise an attacker by.
 LONG_COMMAND_CHARS = 40
+# Tasks that share the sessions or sources which posts are followed up in.
+SHARES = 200
 
 
 def post_claims(posts: DataFrame) -> DataFrame:
@@ -81,7 +84,9 @@ def post_followup(posts: DataFrame, archive: DataFrame) -> DataFrame:
     """Per post with an archived session: sessions, sources and latest time of later activity with the same traits.
 
     Events are summed up by trait, session and source before they meet the
-    posts, so a payload that half the archive carries stays cheap.
+    posts, so a payload that half the archive carries stays cheap. The posts'
+    traits are few beside the archive and go to every task, and sessions are
+    dealt to many tasks, so the sessions of a common payload never meet in one.
     """
     cited = ascii_lower(decode_findings(F.col("findings").cast("string"))["session_id"])
     cites = posts.select("id", "created_at", cited.alias("cited")).filter(F.length("cited") >= CITED_CHARS).withColumn(
@@ -98,10 +103,16 @@ def post_followup(posts: DataFrame, archive: DataFrame) -> DataFrame:
         .join(traits.select("kind", "value").distinct(), ["kind", "value"], "left_semi")
         .groupBy("kind", "value", "session", "src_ip").agg(F.max("ts").alias("ts"))
     )
-    later = (
-        active.join(traits, ["kind", "value"]).join(posts.select("id", "created_at"), "id").filter(F.col("ts") > F.col("created_at"))
-        .join(sessions, ["id", "session"], "left_anti")
-    )
-    found = later.groupBy("id").agg(F.countDistinct("session").alias("sessions"), F.countDistinct("src_ip").alias("prefixes"), F.max("ts").alias("last_seen"))
+    with bounded_tasks(archive.sparkSession):
+        active = active.checkpoint()
+    wanted = traits.join(posts.select("id", "created_at"), "id")
+
+    def later(by: str, name: str) -> DataFrame:
+        """Per post how many values of ``by`` show its traits later, and the latest time."""
+        met = active.repartition(SHARES, by).join(F.broadcast(wanted), ["kind", "value"]).filter(F.col("ts") > F.col("created_at"))
+        others = met.join(F.broadcast(sessions), ["id", "session"], "left_anti")
+        return others.groupBy("id", by).agg(F.max("ts").alias("ts")).groupBy("id").agg(F.count(by).alias(name), F.max("ts").alias("last_seen"))
+
+    found = later("session", "sessions").join(later("src_ip", "prefixes").drop("last_seen"), "id")
     out = sessions.select("id").distinct().join(traits.groupBy("id").agg(F.count(F.lit(1)).alias("traits")), "id", "left").join(found, "id", "left")
     return out.select("id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("traits", "sessions", "prefixes")], "last_seen")
