@@ -37,6 +37,8 @@ MIN_WORDS = 50
 SIMILARITY = 0.8
 # A seed adds its words to a chain; each skipped word of either text costs this much.
 GAP_COST = 0.15
+# How far apart the two seeds of a pair are that is looked up as one, as shares of the least length of a passage.
+PAIR_APART = (0.6, 0.8)
 # A chain is cut at longer gaps between seeds; the alignment of its parts goes on over them where the texts stay alike.
 MAX_GAP = 8
 
@@ -240,6 +242,26 @@ def unheld_runs(places: np.ndarray, holders: np.ndarray, sources: np.ndarray, le
     return np.concatenate(found) if found else places[:0]
 
 
+def unheld_pairs(places: np.ndarray, holders: np.ndarray, sources: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and places of pairs of shared seeds, nearly ``length`` words apart, that no first holder has both of.
+
+    The first holder of a seed and its place there name the seed, so equal pairs have equal keys in all documents.
+    """
+    order = np.argsort(places, kind="stable")
+    places, holders, sources = places[order].astype(np.int64), holders[order].astype(np.int64), sources[order].astype(np.int64)
+    lead = sources - places
+    names = (holders.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + sources.astype(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
+    names ^= names >> np.uint64(31)
+    low = np.searchsorted(places, places + int(length * PAIR_APART[0]))
+    counts = np.searchsorted(places, places + int(length * PAIR_APART[1]), "right") - low
+    first = np.repeat(np.arange(len(places)), counts)
+    second = np.arange(len(first)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)
+    apart = (holders[first] != holders[second]) | (np.abs(lead[first] - lead[second]) > length * (1 - SIMILARITY))
+    keys = (names[first[apart]] * np.uint64(0x94D049BB133111EB) + names[second[apart]]).view(np.int64)
+    keys, once = np.unique(keys, return_index=True)  # where a few words repeat over and over, so do their pairs
+    return keys, places[first[apart]][once]
+
+
 def run_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """One hash per run of ``length`` words."""
     runs = np.zeros(len(starts), np.uint64)
@@ -294,8 +316,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
 
     def unheld(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            starts = [unheld_runs(*map(np.asarray, lists), min_words) for lists in zip(frame["places"], frame["holders"], frame["sources"])]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "starts": starts})[[len(s) > 0 for s in starts]]
+            lists = [tuple(map(np.asarray, lists)) for lists in zip(frame["places"], frame["holders"], frame["sources"])]
+            starts, pairs = [unheld_runs(*own, min_words) for own in lists], [unheld_pairs(*own, min_words) for own in lists]
+            found = pd.DataFrame({"doc_id": frame["doc_id"], "starts": starts, "keys": [k for k, _ in pairs], "places": [p for _, p in pairs]})
+            yield found[[len(s) + len(k) > 0 for s, (k, _) in zip(starts, pairs)]]
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _WordHash()
@@ -307,11 +331,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
 
     shared = F.collect_list(F.struct("place", "source_id", "source"))
     lists = held.groupBy("doc_id").agg(shared.alias("s")).select("doc_id", F.col("s.place").alias("places"), F.col("s.source_id").alias("holders"), F.col("s.source").alias("sources"))
-    lists.mapInPandas(unheld, "doc_id bigint, starts array<int>").write.parquet(f"{folder}/unheld")
-    runs = rows.join(spark.read.parquet(f"{folder}/unheld"), "doc_id").mapInPandas(hashed, "run bigint, doc_id bigint, place int")
+    lists.mapInPandas(unheld, "doc_id bigint, starts array<int>, keys array<bigint>, places array<int>").write.parquet(f"{folder}/unheld")
+    stretches = spark.read.parquet(f"{folder}/unheld")
+    runs = rows.join(stretches.where("size(starts) > 0").select("doc_id", "starts"), "doc_id").mapInPandas(hashed, "run bigint, doc_id bigint, place int")
+    near = stretches.select("doc_id", F.explode(F.arrays_zip("keys", "places")).alias("p")).select(F.col("p.keys").alias("run"), "doc_id", F.col("p.places").alias("place"))
     # One row per pair; its seeds are at most those of one document.
     (
-        held.unionByName(with_first(runs, "run", "place").withColumn("alike", F.lit(True)))
+        held.unionByName(with_first(runs.unionByName(near), "run", "place").withColumn("alike", F.lit(True)))
         .where("doc_id > source_id").groupBy("doc_id", "source_id")
         .agg(F.collect_set(F.struct("place", "source")).alias("shared"), F.max("alike").alias("alike"))
         .where("alike").drop("alike").write.option("compression", "zstd").parquet(f"{folder}/pairs")

@@ -91,3 +91,19 @@ def test_a_passage_of_lines_known_from_elsewhere_is_found(spark):
     texts = [" ".join(unique(rng, 30) + part + unique(rng, 30)) for part in parts]
     rows = passages.repeated_passages(documents(spark, texts)).collect()
     assert {(r.doc_id, r.source_id, r.start_word, r.end_word) for r in rows} == {(4, 3, 30, 100), (5, 3, 30, 80)}
+
+
+def test_edited_passages_of_parts_known_from_elsewhere_are_found(spark):
+    """Every part of a passage stands in an earlier document already, but only two documents have nearly all of it."""
+    rng = random.Random(7)
+    parts, first, later = [], [], []
+    for share in [0.05, 0.1] * 30:
+        passage = unique(rng, 70)
+        parts += [unique(rng, 20) + part + unique(rng, 20) for part in (passage[:35], passage[35:])]
+        edits = set(rng.sample(range(1, 69), int(share * 70)))
+        first.append(unique(rng, 30) + passage + unique(rng, 30))
+        later.append(unique(rng, 50) + [unique(rng, 1)[0] if i in edits else w for i, w in enumerate(passage)] + unique(rng, 10))
+    rows = passages.repeated_passages(documents(spark, [" ".join(t) for t in parts + first + later])).collect()
+    found = {r.doc_id - len(parts) - 60 for r in rows if r.doc_id - r.source_id == 60}
+    missed = [sum(i not in found for i in range(k, 60, 2)) for k in range(2)]
+    assert len(rows) == len(found) and missed[0] == 0 and missed[1] <= 1, missed
